@@ -28,6 +28,12 @@ MAP_BOROUGHS = ["Manhattan", "Queens", "Bronx", "Brooklyn", "Staten Island"]
 CANDIDATE_PERIODS = ["2009", "2011-05"]
 
 
+def period_of_file():
+    """The candidate period of a taxi file: '2009' for any 2009 month, '2011-05' for May 2011."""
+    f = F.col("source_file")
+    return F.when(f.rlike(r"2009-[0-9]{2}\.csv$"), F.lit("2009")).when(f.rlike(r"2011-05\.csv$"), F.lit("2011-05"))
+
+
 def short_trip_filter(max_miles: float = 1.0, exclusive_min: float | None = 0.0):
     """Metered distance within (min, max]; no lower bound when exclusive_min is None."""
     cond = F.col("dist") <= max_miles
@@ -203,3 +209,25 @@ def head_hotspots(spark: SparkSession, root: str) -> DataFrame:
     raw = raw.where(F.col("source_file") == HEAD_FILE)
     first = head_rows(raw, HEAD_ROWS)
     return hotspots_by_role_df(data, taxi_text(first))
+
+
+def period_hotspots(data: CityData, period: str) -> DataFrame:
+    """The busiest-block ranking of one candidate period ('2009' or '2011-05')."""
+    text = data.taxi().where(period_of_file() == period)
+    return hotspot_blocks_df(data, text)
+
+
+def save_rankings_text(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest-block ranking as one compact text line per borough."""
+    from citygrid.sources.rankings import ranking_lines
+
+    return ranking_lines(hotspot_blocks_df(CityData(spark, root))).select("borough", "line")
+
+
+def write_rankings_text(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Save the ranking lines as a text folder, replacing earlier output."""
+    from citygrid.sources.rankings import write_ranking_text
+
+    lines = save_rankings_text(spark, root)
+    write_ranking_text(lines, out)
+    return lines

@@ -25,6 +25,7 @@ from citygrid.plans.hotspots import (
     TOP_BLOCKS,
     activity_counts,
     count_activity_df,
+    period_of_file,
     short_trip_endpoints,
 )
 from citygrid.plans.stations import station_activity_df
@@ -63,12 +64,6 @@ def served_lines(data: CityData) -> DataFrame:
     return station_blocks_df(data).where(F.col("block_id").isNotNull()).select("block_id")
 
 
-def period_of_file():
-    """The candidate period of a taxi file: '2009' for any 2009 month, '2011-05' for May 2011."""
-    f = F.col("source_file")
-    return F.when(f.rlike(r"2009-[0-9]{2}\.csv$"), F.lit("2009")).when(f.rlike(r"2011-05\.csv$"), F.lit("2011-05"))
-
-
 def pooled_rankings(data: CityData) -> DataFrame:
     """The busiest blocks of each candidate period, with the pooled order columns."""
     text = data.taxi().withColumn("period", period_of_file()).where(F.col("period").isNotNull())
