@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.functions.geo import haversine_miles, project_point_struct, project_xy
+from citygrid.functions.sqltext import dec, haversine
 from citygrid.functions.polygon import convex_hull, geom_area, geom_bounds, geom_centroid, polygon_of_ring, ring_stats
 from citygrid.operators import grid
 from citygrid.plans.catalog import LAYER_TABLES, CityData
@@ -190,3 +191,13 @@ def layer_tables() -> dict[str, str]:
 
 def ring_polygon(ring) -> F.Column:
     return polygon_of_ring(ring)
+
+
+# Reference SQL over the raw taxi table.
+WITH_GREAT_CIRCLE_SQL = f"""
+WITH t AS (SELECT source_file, pickup_datetime, {dec("trip_distance")} AS metered,
+                  {dec("pickup_longitude")} AS plon, {dec("pickup_latitude")} AS plat,
+                  {dec("dropoff_longitude")} AS dlon, {dec("dropoff_latitude")} AS dlat FROM taxi_trips)
+SELECT source_file, pickup_datetime, metered, {haversine("plon", "plat", "dlon", "dlat")} AS gc_miles
+FROM t WHERE plon IS NOT NULL AND plat IS NOT NULL AND dlon IS NOT NULL AND dlat IS NOT NULL
+"""

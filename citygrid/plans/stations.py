@@ -15,6 +15,7 @@ from citygrid.operators import grid
 from citygrid.operators.ranking import top_k_per_group
 from citygrid.plans.catalog import CityData
 from citygrid.sources.bike import station_rows, trip_coordinates, trip_rows
+from citygrid.functions.sqltext import dec, haversine, strip
 from citygrid.sources.stations import station_points, typed_stations
 
 TOP_DESTINATIONS = 5
@@ -182,3 +183,74 @@ def ingest_stations(spark: SparkSession, root: str) -> DataFrame:
 def listed_station_coordinates(text: DataFrame) -> DataFrame:
     """(station_id, lon, lat) of the station list, NULL where a coordinate does not parse."""
     return text.select(F.trim("station_id").alias("station_id"), parse_double("longitude").alias("lon"), parse_double("latitude").alias("lat"))
+
+
+# Reference SQL over the raw tables (registered as views named like the tables).
+
+_BIKE_IDS = f"""
+  s AS (SELECT {strip("trip_duration")} AS d, {strip("start_station_id")} AS a, {strip("end_station_id")} AS b,
+               {strip("bike_id")} AS bike FROM bike_trips),
+  r AS (SELECT * FROM s WHERE d IS DISTINCT FROM 'tripduration'),
+  ids AS (SELECT * FROM s WHERE regexp_full_match(a, '[0-9]+') AND regexp_full_match(b, '[0-9]+'))"""
+
+STATION_ACTIVITY_SQL = f"""
+WITH {_BIKE_IDS},
+  e AS (SELECT a AS station_id, 1 AS dep, 0 AS arr FROM ids UNION ALL SELECT b, 0, 1 FROM ids)
+SELECT station_id, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals, (sum(dep) + sum(arr))::BIGINT AS total
+FROM e GROUP BY station_id
+"""
+
+TABLE_COUNTS_SQL = f"""
+WITH {_BIKE_IDS},
+  u AS (SELECT a AS x FROM r WHERE a <> '' UNION SELECT b FROM r WHERE b <> '')
+SELECT count(*)::BIGINT AS trips,
+       count(DISTINCT CASE WHEN a <> '' THEN a END)::BIGINT AS start_stations,
+       count(DISTINCT CASE WHEN b <> '' THEN b END)::BIGINT AS end_stations,
+       (SELECT count(*) FROM u)::BIGINT AS stations
+FROM r
+"""
+
+DISTINCT_STATIONS_SQL = f"""
+WITH {_BIKE_IDS}
+SELECT DISTINCT 'start' AS role, a AS station_id FROM r WHERE a <> ''
+UNION
+SELECT DISTINCT 'end' AS role, b AS station_id FROM r WHERE b <> ''
+"""
+
+TOP_STATION_DESTINATIONS_SQL = f"""
+WITH {_BIKE_IDS},
+  p AS (SELECT a AS start_station_id, b AS end_station_id, count(*) AS n FROM ids GROUP BY 1, 2),
+  k AS (SELECT *, row_number() OVER (PARTITION BY start_station_id
+                                     ORDER BY n DESC, CAST(end_station_id AS HUGEINT), end_station_id) AS rank FROM p)
+SELECT start_station_id, rank::INTEGER AS rank, end_station_id, n::BIGINT AS n FROM k WHERE rank <= 5
+"""
+
+INGEST_STATIONS_SQL = f"""
+SELECT trim(station_id) AS station_id, trim(station_name) AS station_name,
+       {dec("longitude")} AS lon, {dec("latitude")} AS lat,
+       (CASE WHEN regexp_full_match(trim(total_docks), '[+-]?[0-9]+') THEN TRY_CAST(trim(total_docks) AS INTEGER) END) AS total_docks,
+       coalesce(trim(status_value) = 'In Service', false) AS in_service,
+       coalesce(lower(trim(test_station)) = 'true', false) AS is_test
+FROM bike_stations
+"""
+
+MAKE_POINTS_SQL = f"""
+SELECT station_id, x, y, 4326 AS srid FROM (
+  SELECT trim(station_id) AS station_id, {dec("longitude")} AS x, {dec("latitude")} AS y FROM bike_stations)
+WHERE x IS NOT NULL AND y IS NOT NULL
+"""
+
+STATION_COORDINATE_DRIFT_SQL = f"""
+WITH s AS (
+  SELECT {strip("trip_duration")} AS d,
+         {strip("start_station_id")} AS sa, {dec(strip("start_station_latitude"))} AS slat, {dec(strip("start_station_longitude"))} AS slon,
+         {strip("end_station_id")} AS ea, {dec(strip("end_station_latitude"))} AS elat, {dec(strip("end_station_longitude"))} AS elon
+  FROM bike_trips),
+  r AS (SELECT * FROM s WHERE d IS DISTINCT FROM 'tripduration'),
+  p AS (SELECT sa AS station_id, slat AS lat, slon AS lon FROM r UNION ALL SELECT ea, elat, elon FROM r),
+  q AS (SELECT DISTINCT station_id, lat + 0.0 AS lat, lon + 0.0 AS lon FROM p
+        WHERE regexp_full_match(station_id, '[0-9]+') AND lat IS NOT NULL AND lon IS NOT NULL),
+  l AS (SELECT trim(station_id) AS station_id, {dec("latitude")} AS llat, {dec("longitude")} AS llon FROM bike_stations)
+SELECT q.station_id, count(*)::BIGINT AS n_positions, max({haversine("lon", "lat", "llon", "llat")}) AS max_shift_miles
+FROM q LEFT JOIN l ON q.station_id = l.station_id GROUP BY q.station_id
+"""

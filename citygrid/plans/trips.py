@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citygrid.functions.fields import file_period, parse_double
 from citygrid.functions.geo import SQFT_PER_SQMI, haversine_miles
+from citygrid.functions.sqltext import dec, integer, period, strip
 from citygrid.operators.locate import locate_ends
 from citygrid.plans.catalog import CityData
 from citygrid.sources import bike as bike_src
@@ -174,3 +175,92 @@ def block_activity_density(spark: SparkSession, root: str) -> DataFrame:
     counts = count_activity_df(data)
     j = counts.join(F.broadcast(area), "block_id", "left")
     return j.select("borough", "block_id", "n", "area_sqmi", (F.col("n") / F.col("area_sqmi")).alias("density"))
+
+
+# Reference SQL over the raw tables (registered as views named like the tables).
+
+_BIKE_COLS = ["trip_duration", "start_time", "stop_time", "start_station_id", "start_station_name",
+              "start_station_latitude", "start_station_longitude", "end_station_id", "end_station_name",
+              "end_station_latitude", "end_station_longitude", "bike_id", "user_type", "birth_year", "gender"]
+
+
+def _nv(c: str) -> str:
+    return f"(CASE WHEN {c} <> '\\N' THEN {c} END)"
+
+
+def _bike_time(c: str) -> str:
+    v = _nv(c)
+    return (f"coalesce(try_strptime({v}, '%Y-%m-%d %H:%M:%S'), try_strptime({v}, '%m/%d/%Y %H:%M:%S'), "
+            f"try_strptime({v}, '%m/%d/%Y %H:%M'))")
+
+
+_STRIPPED = ", ".join(f"{strip(c)} AS {c}" for c in _BIKE_COLS)
+
+INGEST_BIKE_TRIPS_SQL = f"""
+WITH s AS (SELECT {_STRIPPED}, source_file FROM bike_trips),
+  r AS (SELECT * FROM s WHERE trip_duration IS DISTINCT FROM 'tripduration')
+SELECT {integer(_nv("trip_duration"))} AS trip_duration,
+       {_bike_time("start_time")} AS start_time, {_bike_time("stop_time")} AS stop_time,
+       {integer(_nv("start_station_id"))} AS start_station_id, start_station_name,
+       {dec(_nv("start_station_latitude"))} AS start_lat, {dec(_nv("start_station_longitude"))} AS start_lon,
+       {integer(_nv("end_station_id"))} AS end_station_id, end_station_name,
+       {dec(_nv("end_station_latitude"))} AS end_lat, {dec(_nv("end_station_longitude"))} AS end_lon,
+       {integer(_nv("bike_id"))} AS bike_id,
+       (CASE WHEN user_type <> '' AND user_type <> '\\N' THEN user_type END) AS user_type,
+       {integer(_nv("birth_year"), "INTEGER")} AS birth_year, {integer(_nv("gender"), "INTEGER")} AS gender,
+       {period("source_file")} AS period
+FROM r
+"""
+
+MERGE_MONTHLY_BIKE_FILES_SQL = f"""
+SELECT {", ".join(_BIKE_COLS)}, {period("source_file")} AS period
+FROM bike_trips WHERE {strip("trip_duration")} IS DISTINCT FROM 'tripduration'
+"""
+
+_TAXI_COLS = TAXI_FIELDS
+_TAXI_TEXT = ("vendor_id", "store_and_fwd_flag", "payment_type")
+_TAXI_TIME = ("pickup_datetime", "dropoff_datetime")
+_TAXI_INT = ("passenger_count", "rate_code")
+
+
+def _taxi_typed(c: str) -> str:
+    if c in _TAXI_TEXT:
+        return f"(CASE WHEN trim({c}) <> '' THEN trim({c}) END)"
+    if c in _TAXI_TIME:
+        return f"try_strptime(trim({c}), '%Y-%m-%d %H:%M:%S')"
+    if c in _TAXI_INT:
+        return integer(c, "INTEGER")
+    return dec(c)
+
+
+_HEADER = "coalesce(lower(trim(vendor_id)) IN ('vendor_id', 'vendor_name'), false)"
+_EMPTY = "coalesce(" + " AND ".join(f"{c} = ''" for c in _TAXI_COLS) + ", false)"
+_ANY_NULL = "(" + " OR ".join(f"{c} IS NULL" for c in _TAXI_COLS) + ")"
+
+INGEST_TAXI_TRIPS_SQL = f"""
+SELECT {", ".join(f"{_taxi_typed(c)} AS {c}" for c in _TAXI_COLS)}, {period("source_file")} AS period
+FROM taxi_trips WHERE NOT {_HEADER} AND NOT {_EMPTY}
+"""
+
+TAXI_QUALITY_REPORT_SQL = f"""
+WITH t AS (
+  SELECT source_file, {_HEADER} AS h, {_EMPTY} AS e, {_ANY_NULL} AS nul,
+         {dec("pickup_longitude")} AS plon, {dec("pickup_latitude")} AS plat,
+         {dec("dropoff_longitude")} AS dlon, {dec("dropoff_latitude")} AS dlat, {dec("trip_distance")} AS dist,
+         strftime(try_strptime(trim(pickup_datetime), '%Y-%m-%d %H:%M:%S'), '%Y-%m') AS pmonth
+  FROM taxi_trips),
+  c AS (SELECT *, NOT h AND NOT e AND nul AS short, NOT h AND NOT e AND NOT nul AS plain FROM t),
+  f AS (
+  SELECT source_file, count(*)::BIGINT AS rows,
+         count(*) FILTER (WHERE h)::BIGINT AS header,
+         count(*) FILTER (WHERE e)::BIGINT AS empty,
+         count(*) FILTER (WHERE short)::BIGINT AS short,
+         count(*) FILTER (WHERE plain AND (plon IS NULL OR plat IS NULL OR dlon IS NULL OR dlat IS NULL))::BIGINT AS bad_coordinates,
+         count(*) FILTER (WHERE plain AND coalesce((plon = 0 AND plat = 0) OR (dlon = 0 AND dlat = 0), false))::BIGINT AS zero_coordinates,
+         count(*) FILTER (WHERE plain AND NOT coalesce(dist > 0 AND dist <= 100, false))::BIGINT AS bad_distance,
+         count(*) FILTER (WHERE plain AND pmonth IS NOT NULL AND pmonth <> {period("source_file")})::BIGINT AS late
+  FROM c GROUP BY source_file),
+  d AS (SELECT source_file, count(*) AS k FROM taxi_trips GROUP BY {", ".join(_TAXI_COLS)}, source_file),
+  cp AS (SELECT source_file, sum(k - 1)::BIGINT AS copies FROM d GROUP BY source_file)
+SELECT f.*, coalesce(cp.copies, 0)::BIGINT AS copies FROM f LEFT JOIN cp ON f.source_file = cp.source_file
+"""
