@@ -162,14 +162,22 @@ def edge_pieces(polys: DataFrame, cell_size: float | None = None) -> tuple[DataF
 
 
 def _containers(pieces: DataFrame, polys: DataFrame, s: float) -> DataFrame:
-    """Adds ``inside``: pids of other polygons of the group strictly holding the piece midpoint."""
+    """Adds ``inside``: pids of other polygons of the group strictly holding the piece midpoint.
+
+    A polygon whose edge the piece runs along is never counted as holding it,
+    whatever rounding says about the midpoint.
+    """
     idx = grid.build_zone_index(
         polys.select(F.col("pid").alias("ord"), F.struct("group", "pid").alias("value"), "geom"), grid.STRICT, cell_size=s
     )
     hit = grid.lookup(pieces, "mx", "my", idx, "__in", how="all")
+    shared = F.transform(F.coalesce(F.col("ovs"), F.array().cast(_OV)), lambda o: o["q"])
     inside = F.coalesce(
         F.transform(
-            F.filter(F.col("__in"), lambda v: (v["group"] == F.col("group")) & (v["pid"] != F.col("pid"))),
+            F.filter(
+                F.col("__in"),
+                lambda v: (v["group"] == F.col("group")) & (v["pid"] != F.col("pid")) & ~F.array_contains(shared, v["pid"]),
+            ),
             lambda v: v["pid"],
         ),
         F.array().cast("array<bigint>"),
@@ -195,6 +203,7 @@ def intersection_areas(polys: DataFrame, cell_size: float | None = None) -> Data
     pieces, s = edge_pieces(polys, cell_size)
     pieces = checkpoint_df(pieces)
     c = _containers(pieces, polys, s)
+    c = _local(c)
     term = (F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")) / 2.0
     inside = c.select("group", "pid", F.explode("inside").alias("q"), term.alias("w"))
     shared = c.select("group", "pid", F.explode("ovs").alias("o"), term.alias("w")).where(
@@ -207,8 +216,20 @@ def intersection_areas(polys: DataFrame, cell_size: float | None = None) -> Data
     return contrib.groupBy("group", "pid_a", "pid_b").agg(F.sum("w").alias("area"))
 
 
+def _local(pieces: DataFrame, group: str = "group") -> DataFrame:
+    """Shift piece coordinates to an origin per group, so Green's sums keep their precision."""
+    o = pieces.groupBy(group).agg(F.min(F.least("x1", "x2")).alias("__ox"), F.min(F.least("y1", "y2")).alias("__oy"))
+    p = pieces.join(F.broadcast(o), group)
+    return p.select(
+        *[c for c in pieces.columns if c not in ("x1", "y1", "x2", "y2")],
+        (F.col("x1") - F.col("__ox")).alias("x1"), (F.col("y1") - F.col("__oy")).alias("y1"),
+        (F.col("x2") - F.col("__ox")).alias("x2"), (F.col("y2") - F.col("__oy")).alias("y2"),
+    )
+
+
 def piece_measures(pieces: DataFrame, group: str = "group") -> DataFrame:
     """(group, area, perimeter) of regions bounded by oriented pieces (Green's theorem)."""
+    pieces = _local(pieces, group)
     cross = F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")
     length = F.sqrt(F.pow(F.col("x2") - F.col("x1"), 2) + F.pow(F.col("y2") - F.col("y1"), 2))
     return pieces.groupBy(group).agg((F.sum(cross) / 2.0).alias("area"), F.sum(length).alias("perimeter"))
