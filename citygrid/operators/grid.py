@@ -67,8 +67,8 @@ def _pow2_at_most(v: float) -> float:
 
 
 def choose_cell_size(zones: DataFrame, geom_col: str = "geom") -> float:
-    """Cell side from the layer itself: near the median feature extent, and at most
-    1/64 of the layer extent, so both small and large zones get few edges per cell."""
+    """Cell side from the layer itself: half the median feature extent, and at most
+    1/128 of the layer extent, so both small and large zones get few edges per cell."""
     v = F.flatten(F.flatten(F.col(geom_col)))
     xs, ys = F.transform(v, lambda p: p["x"]), F.transform(v, lambda p: p["y"])
     b = zones.where(F.size(v) > 0).select(
@@ -83,7 +83,7 @@ def choose_cell_size(zones: DataFrame, geom_col: str = "geom") -> float:
     if r is None or r["med"] is None:
         return 1.0
     extent = max(r["x1"] - r["x0"], r["y1"] - r["y0"])
-    target = min(r["med"], extent / 64.0) if extent > 0 else 1.0
+    target = min(r["med"] / 2.0, extent / 128.0) if extent > 0 else 1.0
     return _pow2_at_most(target if target > 0 else 1.0)
 
 
@@ -217,7 +217,9 @@ def build_zone_index(
     if checkpoint:
         from citygrid.session import checkpoint_df
 
-        cells = checkpoint_df(cells)
+        # Written once to the shared checkpoint folder, then kept in memory:
+        # every lookup of the session broadcasts it from there.
+        cells = checkpoint_df(cells).persist()
     stats = cells.agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.coalesce(F.sum(F.size("cands")), F.lit(0)).alias("n_cands"),

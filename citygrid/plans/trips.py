@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citygrid.functions.fields import file_period, parse_double
 from citygrid.functions.geo import SQFT_PER_SQMI, haversine_miles
 from citygrid.functions.sqltext import dec, integer, period, strip
+from citygrid.operators.grid import fence
 from citygrid.operators.locate import locate_ends
 from citygrid.plans.catalog import CityData
 from citygrid.sources import bike as bike_src
@@ -153,7 +154,8 @@ def hourly_activity_by_borough(spark: SparkSession, root: str) -> DataFrame:
     t = data.taxi().select(
         parse_double("pickup_longitude").alias("plon"), parse_double("pickup_latitude").alias("plat"),
         F.try_to_timestamp(F.trim("pickup_datetime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
-    ).where(F.col("plon").isNotNull() & F.col("plat").isNotNull() & F.col("ts").isNotNull())
+    )
+    t = fence(t).where(F.col("plon").isNotNull() & F.col("plat").isNotNull() & F.col("ts").isNotNull())
     loc = locate_ends(t, {"pickup": ("plon", "plat")}, {"boroughs": data.borough_index()})
     loc = loc.where(F.col("pickup_borough").isNotNull())
     return loc.groupBy(F.col("pickup_borough").alias("borough"), F.hour("ts").alias("hour")).agg(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from citygrid.operators.grid import fence
 from citygrid.functions.fields import file_period, is_digits, parse_any_time, parse_double, parse_int, parse_long, strip_field
 
 # Field order of the bike export, 0-based positions 0 to 14.
@@ -55,7 +56,8 @@ def read_bike_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 def stripped(text: DataFrame) -> DataFrame:
     """Every field stripped of blanks and one pair of surrounding quotes."""
-    return text.select(*[strip_field(n).alias(n) for n in BIKE_FIELDS], F.col("source_file"))
+    # Strip each field once, whatever filters follow.
+    return fence(text.select(*[strip_field(n).alias(n) for n in BIKE_FIELDS], F.col("source_file")))
 
 
 def not_header():
@@ -77,13 +79,13 @@ def station_rows(text: DataFrame) -> DataFrame:
 def trip_coordinates(text: DataFrame) -> DataFrame:
     """Stripped rows with parsed start and end points; latitude comes first in the export."""
     s = stripped(text)
-    return s.select(
+    return fence(s.select(
         "*",
         parse_double("start_station_longitude").alias("slon"),
         parse_double("start_station_latitude").alias("slat"),
         parse_double("end_station_longitude").alias("elon"),
         parse_double("end_station_latitude").alias("elat"),
-    )
+    ))
 
 
 def _value(c):

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from citygrid.operators.grid import fence
 from citygrid.functions.fields import (
     blank_to_null,
     failed_parse,
@@ -92,7 +93,7 @@ def trip_points(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Columns: plon, plat, dlon, dlat, dist, plus the raw columns named in ``keep``.
     """
-    return text.select(
+    parsed = text.select(
         *[F.col(c) for c in keep],
         parse_double("pickup_longitude").alias("plon"),
         parse_double("pickup_latitude").alias("plat"),
@@ -100,6 +101,9 @@ def trip_points(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         parse_double("dropoff_latitude").alias("dlat"),
         parse_double("trip_distance").alias("dist"),
     )
+    # Parse each field once: later filters on these columns would otherwise be
+    # pushed below this projection and repeat the text parsing per reference.
+    return fence(parsed)
 
 
 def has_coordinates():
