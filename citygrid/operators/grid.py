@@ -31,7 +31,6 @@ Two containment rules are offered:
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -46,12 +45,13 @@ DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 _EDGE_BYTES = 48
 _CANDIDATE_BYTES = 64
-_names = itertools.count()
+# Column names of the cell table.
+CX, CY, CANDS = "__grid_cx", "__grid_cy", "__grid_cands"
 
 
 @dataclass
 class ZoneIndex:
-    """Cell table of a zone layer: (cx, cy, cands)."""
+    """Cell table of a zone layer: (CX, CY, CANDS)."""
 
     cells: DataFrame
     cell_size: float
@@ -211,8 +211,8 @@ def build_zone_index(
     ).select("ord", "part", "cx", "cy", F.lit(False).alias("full"), "edges")
 
     entries = full.unionByName(part_cells).join(zones.select("ord", "value"), "ord")
-    cells = entries.groupBy("cx", "cy").agg(
-        F.array_sort(F.collect_list(F.struct("ord", "part", "value", "full", "edges"))).alias("cands")
+    cells = entries.groupBy(F.col("cx").alias(CX), F.col("cy").alias(CY)).agg(
+        F.array_sort(F.collect_list(F.struct("ord", "part", "value", "full", "edges"))).alias(CANDS)
     )
     if checkpoint:
         from citygrid.session import checkpoint_df
@@ -222,8 +222,8 @@ def build_zone_index(
         cells = checkpoint_df(cells).persist()
     stats = cells.agg(
         F.count(F.lit(1)).alias("n_cells"),
-        F.coalesce(F.sum(F.size("cands")), F.lit(0)).alias("n_cands"),
-        F.coalesce(F.sum(F.aggregate("cands", F.lit(0), lambda a, c: a + F.size(c["edges"]))), F.lit(0)).alias("n_edges"),
+        F.coalesce(F.sum(F.size(CANDS)), F.lit(0)).alias("n_cands"),
+        F.coalesce(F.sum(F.aggregate(CANDS, F.lit(0), lambda a, c: a + F.size(c["edges"]))), F.lit(0)).alias("n_edges"),
     ).first()
     est = stats["n_cands"] * _CANDIDATE_BYTES + stats["n_edges"] * _EDGE_BYTES
     return ZoneIndex(cells, s, rule, est <= max_broadcast_bytes, stats["n_cells"], stats["n_edges"])
@@ -258,21 +258,19 @@ def lookup(
     ``how='first'`` gives the lowest-``ord`` match or NULL; ``how='all'`` gives
     an array of every matching value (empty or NULL when none).
     """
-    k = next(_names)
-    cx, cy, cands = f"__cx{k}", f"__cy{k}", f"__cands{k}"
     s = index.cell_size
-    cells = index.cells.select(F.col("cx").alias(cx), F.col("cy").alias(cy), F.col("cands").alias(cands))
-    if index.broadcast:
-        cells = F.broadcast(cells)
-    p = points.withColumn(cx, F.floor(F.col(x) / s)).withColumn(cy, F.floor(F.col(y) / s))
-    j = p.join(cells, [cx, cy], "left")
+    cells = F.broadcast(index.cells) if index.broadcast else index.cells
+    # The cell table keeps its own column names in every lookup, so several
+    # lookups in one plan share a single broadcast of it.
+    p = points.withColumn(CX, F.floor(F.col(x) / s)).withColumn(CY, F.floor(F.col(y) / s))
+    j = p.join(cells, [CX, CY], "left")
     px, py = F.col(x), F.col(y)
-    hit = F.filter(F.col(cands), lambda c: _matches(c, px, py, index.rule))
+    hit = F.filter(F.col(CANDS), lambda c: _matches(c, px, py, index.rule))
     if how == "first":
         val = F.get(hit, 0)["value"]
     else:
         val = F.array_distinct(F.transform(hit, lambda c: c["value"]))
-    return j.withColumn(out, val).drop(cx, cy, cands)
+    return j.withColumn(out, val).drop(CX, CY, CANDS)
 
 
 def fence(df: DataFrame) -> DataFrame:
