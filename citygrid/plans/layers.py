@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.functions.geo import haversine_miles, project_point_struct, project_xy
+from citygrid.functions.polygon import convex_hull, geom_area, geom_bounds, geom_centroid, ring_stats
 from citygrid.functions.sqltext import dec, haversine
-from citygrid.functions.polygon import convex_hull, geom_area, geom_bounds, geom_centroid, polygon_of_ring, ring_stats
 from citygrid.operators import grid
-from citygrid.plans.catalog import LAYER_TABLES, CityData
+from citygrid.plans.catalog import CityData
 from citygrid.sources.geojson import feature_text, write_feature_collection
 from citygrid.sources.stations import station_points
 from citygrid.sources.taxi import has_coordinates, trip_points
@@ -185,13 +185,6 @@ def write_zone_geojson(spark: SparkSession, root: str, out: str | None = None) -
     return f
 
 
-def layer_tables() -> dict[str, str]:
-    return dict(LAYER_TABLES)
-
-
-def ring_polygon(ring) -> F.Column:
-    return polygon_of_ring(ring)
-
 
 # Reference SQL over the raw taxi table.
 WITH_GREAT_CIRCLE_SQL = f"""

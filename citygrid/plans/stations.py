@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.functions.fields import is_digits, parse_double
+from citygrid.functions.fields import is_digits
 from citygrid.functions.geo import haversine_miles
 from citygrid.operators import grid
 from citygrid.operators.ranking import top_k_per_group
@@ -180,11 +180,6 @@ def ingest_stations(spark: SparkSession, root: str) -> DataFrame:
     return typed_stations(CityData(spark, root).stations())
 
 
-def listed_station_coordinates(text: DataFrame) -> DataFrame:
-    """(station_id, lon, lat) of the station list, NULL where a coordinate does not parse."""
-    return text.select(F.trim("station_id").alias("station_id"), parse_double("longitude").alias("lon"), parse_double("latitude").alias("lat"))
-
-
 # Reference SQL over the raw tables (registered as views named like the tables).
 
 _BIKE_IDS = f"""

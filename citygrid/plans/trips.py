@@ -60,11 +60,6 @@ def write_located_trips(spark: SparkSession, root: str, out: str) -> None:
     locate_trips(spark, root).write.mode("overwrite").partitionBy("source_file").parquet(out)
 
 
-def _all_fields_equal_key():
-    """A row key equal for rows equal in all 19 fields, NULL equal to NULL."""
-    return F.struct(*[F.col(c) for c in TAXI_FIELDS + ["source_file"]])
-
-
 def taxi_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly file: header, empty, short, unparsable, zero-position, bad-distance, repeated and late rows."""
     text = CityData(spark, root).taxi()
