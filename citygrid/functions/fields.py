@@ -66,12 +66,16 @@ def parse_iso_time(c) -> Column:
 
 
 def parse_any_time(c) -> Column:
-    """The three layouts of the bike exports, tried in order."""
+    """The three layouts of the bike exports.
+
+    The layout is picked from the shape of the text first, so each value is
+    parsed once with the one layout that can fit it.
+    """
     t = F.trim(_c(c))
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit(ISO_SECONDS)),
-        F.try_to_timestamp(t, F.lit(US_SECONDS)),
-        F.try_to_timestamp(t, F.lit(US_MINUTES)),
+    return (
+        F.when(t.rlike(r"^[0-9]{4}-"), F.try_to_timestamp(t, F.lit(ISO_SECONDS)))
+        .when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"), F.try_to_timestamp(t, F.lit(US_SECONDS)))
+        .when(t.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"), F.try_to_timestamp(t, F.lit(US_MINUTES)))
     )
 
 

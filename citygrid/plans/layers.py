@@ -107,8 +107,10 @@ def group_hull(spark: SparkSession, root: str) -> DataFrame:
     """One convex hull around all blocks of each county, with its area and centroid."""
     z = _with_geometry(CityData(spark, root).zones("blocks")).withColumn("countyfp", property_text("COUNTYFP"))
     n = z.groupBy("countyfp").agg(F.count(F.lit(1)).alias("n_features"))
-    hulls = group_hulls(z, ["countyfp"])
-    return n.join(hulls, "countyfp", "full").select("countyfp", "n_features", *_hull_measures(F.col("hull")))
+    hulls = group_hulls(z, ["countyfp"]).withColumnRenamed("countyfp", "hull_countyfp")
+    # Blocks without COUNTYFP form their own group, so match keys NULL-safely.
+    j = n.join(hulls, n["countyfp"].eqNullSafe(hulls["hull_countyfp"]), "left")
+    return j.select("countyfp", "n_features", *_hull_measures(F.col("hull")))
 
 
 def layer_profile(spark: SparkSession, root: str) -> DataFrame:
