@@ -102,7 +102,7 @@ def trip_points(text: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         parse_double("trip_distance").alias("dist"),
     )
     # Parse each field once: later filters on these columns would otherwise be
-    # pushed below this projection and repeat the text parsing per reference.
+    # pushed below this projection and repeat the text parsing for every use.
     return fence(parsed)
 
 

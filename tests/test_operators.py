@@ -34,6 +34,7 @@ def test_bag_difference_removes_earliest_occurrence(spark):
 
 
 def test_feature_collection_is_strict_json(spark):
+    # Made-up block properties and geometry for the test.
     props = ['{"OBJECTID":7,"TRACTCE":"000300","ALAND":12.5}', '{"OBJECTID":7,"TRACTCE":"000300","ALAND":12.5}']
     geom = '{"type":"Polygon","coordinates":[[[0,0],[1,0],[1,1],[0,0]]]}'
     df = spark.createDataFrame([(i, p, geom) for i, p in enumerate(props)], "feature_id long, p string, g string")
@@ -49,6 +50,7 @@ def test_feature_collection_is_strict_json(spark):
 
 
 def test_ranking_text_round_trip_in_both_forms(spark):
+    # Made-up rankings and saved lines for the test.
     ranked = spark.createDataFrame(
         [("Staten Island", 1, 7, 30), ("Staten Island", 2, 9, 12), ("Bronx", 1, 3, 5)],
         "borough string, rank int, block_id bigint, n bigint",
