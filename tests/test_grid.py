@@ -111,3 +111,14 @@ def test_lookup_runs_the_polygon_test_once(spark, zones):
     assert plan.count("aggregate(") == 1
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_shuffle_join_when_the_cell_table_is_too_large_to_broadcast(spark, zones):
+    pts = [(5, 5), (2, 2), (22, 1), (35.5, 0.5), (41.5, 1.5), (53, 3), (51, 3), (100, 100)]
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "i int, x double, y double")
+    small = grid.build_zone_index(zones, grid.EXTERIOR, cell_size=1.0, checkpoint=False)
+    large = grid.build_zone_index(zones, grid.EXTERIOR, cell_size=1.0, checkpoint=False, max_broadcast_bytes=0)
+    assert small.broadcast and not large.broadcast
+    a = [r.z for r in grid.lookup(df, "x", "y", small, "z").orderBy("i").collect()]
+    b = [r.z for r in grid.lookup(df, "x", "y", large, "z").orderBy("i").collect()]
+    assert a == b
