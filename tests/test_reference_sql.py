@@ -53,7 +53,7 @@ def duck(folder):
     return con
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, data_root, folder, name):
     path = os.path.join(data_root, folder)
