@@ -53,8 +53,9 @@ class CityData:
         """The zone table of one layer (see ``zone_table``), kept in memory."""
         key = self._key("zones", layer)
         if key not in _cache:
-            rows = read_feature_rows(self.spark, self.path(LAYER_TABLES[layer]))
-            z = zone_table(rows, layer).repartition(16, "feature_idx").persist()
+            # Spread the features before parsing: a layer file is often one split.
+            rows = read_feature_rows(self.spark, self.path(LAYER_TABLES[layer])).repartition(16, "feature_idx")
+            z = zone_table(rows, layer).persist()
             _cache[key] = z
         return _cache[key]
 
