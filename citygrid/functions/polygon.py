@@ -99,7 +99,8 @@ def geom_vertices(geom) -> Column:
 
 
 def geom_vertex_count(geom) -> Column:
-    return F.coalesce(F.size(geom_vertices(geom)), F.lit(0)).cast("int")
+    """All vertices, closing ones included; 0 for a NULL geometry."""
+    return F.when(_c(geom).isNull(), F.lit(0)).otherwise(F.size(geom_vertices(geom))).cast("int")
 
 
 def geom_bounds(geom) -> Column:

@@ -171,7 +171,7 @@ def block_activity_density(spark: SparkSession, root: str) -> DataFrame:
     )
     counts = count_activity_df(data)
     j = counts.join(F.broadcast(area), "block_id", "left")
-    return j.select("borough", "block_id", "n", "area_sqmi", (F.col("n") / F.col("area_sqmi")).alias("density"))
+    return j.select("borough", "block_id", "n", "area_sqmi", F.try_divide(F.col("n"), F.col("area_sqmi")).alias("density"))
 
 
 # Reference SQL over the raw tables (registered as views named like the tables).
