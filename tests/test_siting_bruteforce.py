@@ -58,7 +58,9 @@ def _block_points(root):
     return pts
 
 
-def test_bike_flows_equal_plain_python(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_bike_flows_equal_plain_python(spark, data_root, folder):
+    small_dir = os.path.join(data_root, folder)
     hoods = _layer(os.path.join(small_dir, "neighborhood_features.parquet"))
     want = {}
     for r in pq.read_table(os.path.join(small_dir, "bike_trips.parquet")).to_pylist():
