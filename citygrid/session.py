@@ -3,7 +3,7 @@ folder used to cut lineage and to keep streaming state.
 
 On a cluster the folder comes from the session (``spark.checkpoint.dir``, or a
 checkpoint directory already set on the context) and must be on shared storage.
-Only when neither is set, as in a local run, a fresh temporary folder is taken.
+Only a local run may leave both unset; it gets a fresh temporary folder.
 """
 
 from __future__ import annotations
@@ -32,14 +32,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cityg
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, set to a local temporary
-    folder only when the session names none."""
+    """The shared checkpoint folder named by the session. A local session that names
+    none gets a temporary folder; on a cluster that folder would not be shared."""
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
         return d
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="citygrid-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
