@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.llm.text import text_bytes
@@ -24,10 +24,10 @@ PIECE_BYTES = 1 << 21
 KEY = ["doc_id", "text_key"]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key`` and ``text`` of every row, null texts as empty ones."""
+def keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``text_key`` and ``text`` of every row, null texts as empty ones, and columns asked for."""
     text = F.coalesce(docs["text"], F.lit(""))
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"), *more)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

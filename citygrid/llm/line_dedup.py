@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.llm.frames import KEY, keyed, map_texts, span_arrays, table, taken, text_piece, with_spans
+from citygrid.llm.frames import KEY, keyed, map_texts, pieces, span_arrays, table, taken, text_piece, with_spans
 from citygrid.llm.text import Spans, Words, covered, cut, signed, strings, window_starts
 
 NEWLINE = 0x0A
@@ -71,6 +71,12 @@ def without_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
+def repeated_lines(rows: DataFrame, window: int) -> DataFrame:
+    """What ``keyed`` returns, with the byte ``spans`` to cut from each text."""
+    found = map_texts(rows.select(*KEY, "text").where("doc_id is not null"), lambda b: line_windows(b, window), WINDOW_SCHEMA)
+    return with_spans(rows, later_occurrences(found))
+
+
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """Cut repeated passages of at least ``window`` lines out of every text.
 
@@ -80,9 +86,30 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     lines than a window, empty and null texts come back unchanged (null as empty), as do rows
     without a ``doc_id``. Repeated rows count as one document.
     """
-    rows = keyed(docs)
-    found = map_texts(rows.where("doc_id is not null"), lambda b: line_windows(b, window), WINDOW_SCHEMA)
-    return map_texts(with_spans(rows, later_occurrences(found)), without_spans, "doc_id long, text string, n_lines long, n_removed long")
+    return map_texts(repeated_lines(keyed(docs), window), without_spans, "doc_id long, text string, n_lines long, n_removed long")
+
+
+def cut_text(text: str, spans: str) -> Column:
+    """The text column without its spans."""
+
+    @F.arrow_udf("string")
+    def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        whole = pa.RecordBatch.from_arrays([texts, spans, pa.nulls(len(texts), pa.int64())], names=["text", "spans", "doc_id"])
+        parts = [without_spans(p).column("text") for p in pieces([whole])]
+        return pa.concat_arrays(parts) if parts else texts
+
+    return cut_spans(text, spans)
+
+
+def cut_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    """The rows of ``docs`` with all their columns, and ``text`` as ``drop_repeated_lines`` leaves it.
+
+    A document of which nothing but white space is left goes; one that was empty before stays.
+    """
+    rows = repeated_lines(keyed(docs, F.struct("*").alias("row")), window)
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(cut_text("text", "spans"))
+    left = rows.select(F.col("row").withField("text", text).alias("row"), "spans")
+    return left.where(F.col("spans").isNull() | F.col("row.text").rlike(r"\S")).select("row.*")
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

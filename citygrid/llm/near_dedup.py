@@ -21,7 +21,8 @@ from citygrid.llm.components import components
 from citygrid.llm.frames import KEY, keyed, map_texts, stored, table, text_piece, whole_groups
 from citygrid.llm.text import LOWER, Spans, Words, mix, signed, window_starts
 
-GROUPS = 128
+GROUPS = 256
+ONES = np.ones(GROUPS, np.float32)
 #: Smallest hashes that bring a document to its blocks. Similar sets (0.8) share none of them with a
 #: probability under 0.2**24, less than that of two equal 64-bit hashes; short sets share one for certain.
 SKETCH = 24
@@ -60,8 +61,13 @@ def sketches(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     )
 
 
+def overlap(points: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """The most shingles that each point can share with ``point``."""
+    return np.minimum(points, point) @ ONES
+
+
 class CountTree:
-    """An R-tree over count vectors: boxes of ``LEAF`` points, and of ``LEAF`` boxes. Points leave it once found."""
+    """An R-tree over count vectors: boxes of ``LEAF`` points, by size. Points leave it once found."""
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.lexsort((*points.T[:3], sizes))  # similar sizes and counts share a box
@@ -69,20 +75,18 @@ class CountTree:
         self.alive = np.ones(len(sizes), bool)
         cuts = np.arange(0, len(sizes), LEAF)
         self.tops, self.low = np.maximum.reduceat(self.points, cuts), np.minimum.reduceat(self.sizes, cuts)
-        self.upper = np.maximum.reduceat(self.tops, np.arange(0, len(cuts), LEAF))
         self.left = np.add.reduceat(self.alive.astype(np.int64), cuts)
 
     def near(self, point: np.ndarray, size: int) -> np.ndarray:
         """Positions of living points whose overlap with ``point`` may reach the limit of 4/9 of both sizes together."""
-        roofs = np.flatnonzero(9 * np.minimum(self.upper, point).sum(axis=1) >= 4 * size)
-        boxes = (roofs[:, None] * LEAF + np.arange(LEAF)).ravel()
-        boxes = boxes[boxes < len(self.tops)]
+        low, high = np.searchsorted(self.sizes, (-(-4 * size // 5), 5 * size // 4 + 1))
+        boxes = np.arange(low // LEAF, -(-high // LEAF))
         boxes = boxes[self.left[boxes] > 0]
-        boxes = boxes[9 * np.minimum(self.tops[boxes], point).sum(axis=1) >= 4 * (size + self.low[boxes])]
+        boxes = boxes[9 * overlap(self.tops[boxes], point) >= 4 * (size + self.low[boxes])]
         at = (boxes[:, None] * LEAF + np.arange(LEAF)).ravel()
-        at = at[at < len(self.sizes)]
+        at = at[(at >= low) & (at < high)]
         at = at[self.alive[at]]
-        return at[9 * np.minimum(self.points[at], point).sum(axis=1) >= 4 * (size + self.sizes[at])]
+        return at[9 * overlap(self.points[at], point) >= 4 * (size + self.sizes[at])]
 
     def remove(self, at: np.ndarray) -> None:
         self.alive[at] = False
@@ -98,17 +102,20 @@ def block_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray | None)
     """
     tree, pairs = CountTree(points, sizes), []
     if parts is not None:
-        for i in range(len(sizes)):
+        names, size = np.unique(parts, return_counts=True)
+        most = names[np.argmax(size)]  # its points are compared from the other side
+        for i in np.flatnonzero(parts != most).tolist():
             others = tree.order[tree.near(points[i], sizes[i])]
-            pairs += [(i, j) for j in others[(others > i) & (parts[others] != parts[i])].tolist()]
+            pairs += [(i, j) for j in others[((others > i) | (parts[others] == most)) & (parts[others] != parts[i])].tolist()]
         return pairs
     place = np.argsort(tree.order)
-    for root in range(len(sizes)):
+    # copies lie around what they were copied from, and each is nearer to it than to most others
+    middle = np.abs(points - points.mean(axis=0)) @ ONES
+    for root in np.argsort(middle).tolist():
         if tree.alive[place[root]]:
             tree.remove(place[root : root + 1])
             queue = [root]
-            while queue and tree.alive.any():
-                i = queue.pop()
+            for i in queue:
                 found = tree.near(points[i], sizes[i])
                 tree.remove(found)
                 queue += tree.order[found].tolist()
@@ -119,11 +126,11 @@ def block_pairs(points: np.ndarray, sizes: np.ndarray, parts: np.ndarray | None)
 def candidate_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "block"):
         block, n, ids = batch.column("block").to_numpy(), batch.column("n").to_numpy(), batch.column("set_id").to_numpy()
-        points = np.stack([np.frombuffer(p, np.uint8 if len(p) == GROUPS else np.uint32) for p in batch.column("point").to_pylist()]).astype(np.int32)
+        points = np.stack([np.frombuffer(p, np.uint8 if len(p) == GROUPS else np.uint32) for p in batch.column("point").to_pylist()]).astype(np.float32)
         parts = batch.column("part").to_numpy() if "part" in batch.schema.names else None
         cuts = np.append(np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]])), len(block))
         two = cuts[:-1][np.diff(cuts) == 2]
-        close = 9 * np.minimum(points[two], points[two + 1]).sum(axis=1) >= 4 * (n[two] + n[two + 1])
+        close = 9 * overlap(points[two], points[two + 1]) >= 4 * (n[two] + n[two + 1])
         if parts is not None:
             close &= parts[two] != parts[two + 1]
         a, b = two[close].tolist(), (two[close] + 1).tolist()
@@ -172,7 +179,8 @@ def near_groups(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFram
     blocks = stored(members.join(sets.select("set_id", "n", "point"), "set_id"), "blocks")
 
     def pairs(members: DataFrame) -> DataFrame:
-        sorted_ = members.repartition("block").sortWithinPartitions("block", "set_id")
+        tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # rows say little about the work here
+        sorted_ = members.repartition(tasks, "block").sortWithinPartitions("block", "set_id")
         return stored(sorted_.mapInArrow(candidate_pairs, "a long, b long").distinct(), "pairs")
 
     def whole_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -189,10 +197,13 @@ def near_groups(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFram
 
     tried = pairs(blocks)
     true = links(tried)
-    if tried.count() > true.count():  # a refused pair may have stood between others: compare all that are still apart
+    refused = tried.join(true, ["a", "b"], "left_anti")
+    if not refused.isEmpty():  # such a pair may have stood between others: in its blocks, compare all that are still apart
         part = components(true)
         known = F.coalesce("component", "set_id").alias("part")
-        rest = pairs(blocks.join(part, blocks["set_id"] == part["node"], "left").select("block", "set_id", "n", "point", known))
+        ends = refused.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        open_ = blocks.join(blocks.join(ends, "set_id").select("block").distinct(), "block")
+        rest = pairs(open_.join(part, open_["set_id"] == part["node"], "left").select("block", "set_id", "n", "point", known))
         true = true.union(links(rest.join(tried, ["a", "b"], "left_anti")))
     return labelled(found, sets, components(true))
 
