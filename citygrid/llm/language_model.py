@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.llm.frames import keyed, stored, table, text_piece, whole_groups
+from citygrid.llm.frames import keyed, pieces, stored, table, text_piece, whole_groups
 from citygrid.llm.recurrent import Recurrent
 from citygrid.llm.text import LOWER, Words
 
@@ -25,9 +25,13 @@ SHARD_DOCS = 2_000
 
 def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text as hashes, followed by its end, and where each text's begin."""
-    data, offsets = text_piece(batch)
-    words = Words(LOWER[data], offsets)
-    return np.insert(words.hashes(), words.first[1:], END), words.first + np.arange(len(words.first))
+    found, size = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for piece in pieces([batch]):
+        data, offsets = text_piece(piece)
+        words = Words(LOWER[data], offsets)
+        found.append(np.insert(words.hashes(), words.first[1:], END))
+        size.append(np.diff(words.first) + 1)
+    return np.concatenate(found), np.cumsum(np.concatenate(size))
 
 
 def shard_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,9 +53,8 @@ class Encoder:
         ids, size = self.ids([text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
         place = np.stack([len(self.pool) + np.cumsum(size) - size, size], axis=1)
         self.pool = np.concatenate([self.pool, ids])
-        words, place = np.concatenate([self.words, words]), np.concatenate([self.place, place])
-        order = np.argsort(words)
-        self.words, self.place = words[order], place[order]
+        at = np.searchsorted(self.words, words)  # both are in order
+        self.words, self.place = np.insert(self.words, at, words), np.insert(self.place, at, place, axis=0)
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and where each text's begin (one more at the last)."""
@@ -72,7 +71,9 @@ class Encoder:
         distinct, first, kind = np.unique(words, return_index=True, return_inverse=True)
         if len(self.words) + len(distinct) > KNOWN_WORDS:
             self.forget()
-        new = ~np.isin(distinct, self.words)
+        at = np.searchsorted(self.words, distinct)
+        new = np.append(self.words, np.uint64(0))[at] != distinct
+        new |= at == len(self.words)
         self.learn(data, distinct[new], starts[first[new]], ends[first[new]])
         place = self.place[np.searchsorted(self.words, distinct)][kind]
         size = place[:, 1]
