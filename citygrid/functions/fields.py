@@ -80,8 +80,8 @@ def parse_any_time(c) -> Column:
 
 
 def file_period(c) -> Column:
-    """The YYYY-MM found in a monthly file name such as taxi_2011-05.csv."""
-    return F.regexp_extract(_c(c), r"([0-9]{4}-[0-9]{2})", 1)
+    """The month of a file as YYYY-MM, from names such as taxi_2011-05.csv or 201409-trips.csv."""
+    return F.regexp_replace(F.regexp_extract(_c(c), r"([0-9]{4}-?[0-9]{2})", 1), r"^([0-9]{4})([0-9]{2})$", "$1-$2")
 
 
 def failed_parse(raw, parsed) -> Column:

@@ -122,7 +122,7 @@ def touching_pairs(polys: DataFrame) -> DataFrame:
     return shared.where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component): the smallest id reachable from each node, by label propagation.
 
     Each round is one join and one aggregate over the edges; lineage is cut
@@ -132,15 +132,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = checkpoint_df(both)
     labels = checkpoint_df(labels)
-    for _ in range(max_rounds):
+    while True:
         prop = both.join(labels, both.a == labels.id).select(F.col("b").alias("id"), F.col("label"))
         new = labels.unionByName(prop).groupBy("id").agg(F.min("label").alias("label"))
         new = checkpoint_df(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            return labels.withColumnRenamed("label", "component")
 
 
 def candidate_block_clusters(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from citygrid.functions.geo import haversine_miles
 from citygrid.operators import grid
 from citygrid.operators.ranking import top_k_per_group
 from citygrid.plans.catalog import CityData
-from citygrid.sources.bike import station_rows, trip_coordinates, trip_rows
+from citygrid.sources.bike import STATION_IDS, station_rows, trip_coordinates, trip_rows
 from citygrid.functions.sqltext import dec, haversine, strip
 from citygrid.sources.stations import station_points, typed_stations
 
@@ -48,31 +48,22 @@ def _nonempty(c):
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Trips and the exact numbers of distinct start, end and overall station ids."""
-    rows = trip_rows(CityData(spark, root).bike())
-    ids = rows.select(
-        _nonempty("start_station_id").alias("s"), _nonempty("end_station_id").alias("e")
+    rows = trip_rows(CityData(spark, root).bike(), *STATION_IDS)
+    side = lambda c, start: F.struct(_nonempty(c).alias("id"), F.lit(start).alias("st"), F.lit(1 - start).alias("en"))
+    ends = rows.select(F.inline(F.array(side("start_station_id", 1), side("end_station_id", 0))))
+    # rows without an id count as trips too, so one scan answers everything
+    by_id = ends.groupBy("id").agg(F.sum("st").alias("st"), F.sum("en").alias("en"))
+    return by_id.agg(
+        F.coalesce(F.sum("st"), F.lit(0)).alias("trips"),
+        F.count(F.when(F.col("st") > 0, F.col("id"))).alias("start_stations"),
+        F.count(F.when(F.col("en") > 0, F.col("id"))).alias("end_stations"),
+        F.count("id").alias("stations"),
     )
-    per_side = ids.select(
-        F.inline(F.array(F.struct(F.lit(0).alias("side"), F.col("s").alias("id")), F.struct(F.lit(1).alias("side"), F.col("e").alias("id"))))
-    ).where(F.col("id").isNotNull())
-    distinct = per_side.groupBy("id").agg(F.max(F.when(F.col("side") == 0, 1)).alias("st"), F.max(F.when(F.col("side") == 1, 1)).alias("en"))
-    counts = distinct.agg(
-        F.count("st").alias("start_stations"), F.count("en").alias("end_stations"), F.count(F.lit(1)).alias("stations")
-    )
-    trips = rows.agg(F.count(F.lit(1)).alias("trips"))
-    return _one_row(trips, counts).select("trips", "start_stations", "end_stations", "stations")
-
-
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Put two one-row aggregates side by side (an equi-join on a constant key)."""
-    a = a.withColumn("__k", F.lit(0))
-    b = b.withColumn("__k", F.lit(0))
-    return a.join(b, "__k").drop("__k")
 
 
 def approx_distinct_stations(spark: SparkSession, root: str) -> DataFrame:
     """Trip count with sketch estimates of the distinct start, end and overall station ids."""
-    rows = trip_rows(CityData(spark, root).bike())
+    rows = trip_rows(CityData(spark, root).bike(), *STATION_IDS)
     s, e = _nonempty("start_station_id"), _nonempty("end_station_id")
     agg = rows.agg(
         F.count(F.lit(1)).alias("trips"),
@@ -91,7 +82,7 @@ def approx_distinct_stations(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_stations(spark: SparkSession, root: str) -> DataFrame:
     """The distinct start and end station ids used by bike trips, by role."""
-    rows = trip_rows(CityData(spark, root).bike())
+    rows = trip_rows(CityData(spark, root).bike(), *STATION_IDS)
     ends = rows.select(
         F.inline(
             F.array(
@@ -115,7 +106,7 @@ def top_station_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_bikes_per_station(spark: SparkSession, root: str) -> DataFrame:
     """Departures per start station with a sketch estimate of the distinct bikes."""
-    rows = station_rows(CityData(spark, root).bike()).where(F.col("bike_id") != "")
+    rows = station_rows(CityData(spark, root).bike(), "bike_id").where(F.col("bike_id") != "")
     return rows.groupBy("start_station_id").agg(
         F.count(F.lit(1)).alias("departures"),
         F.approx_count_distinct("bike_id", DISTINCT_RSD).alias("approx_bikes"),
@@ -125,7 +116,7 @@ def approx_distinct_bikes_per_station(spark: SparkSession, root: str) -> DataFra
 def station_coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stations whose written position varies over time or differs from the station list."""
     data = CityData(spark, root)
-    rows = trip_coordinates(data.bike())
+    rows = trip_coordinates(data.bike(), "trip_duration", *STATION_IDS)
     trips = rows.where(F.coalesce(F.col("trip_duration") != "tripduration", F.lit(True)))
     pos = trips.select(
         F.inline(

@@ -49,15 +49,20 @@ def read_bike_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bike_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Bike export CSV files as text; quotes are kept so both layouts look alike."""
-    raw = spark.read.schema(TEXT_SCHEMA).option("header", False).option("quote", "\u0000").csv(paths)
+    """Bike export CSV files, quoted or plain, as text; a comma inside quotes is part of its field."""
+    raw = spark.read.schema(TEXT_SCHEMA).option("header", False).option("escape", '"').csv(paths)
     return raw.select(*BIKE_FIELDS, F.col("_metadata.file_name").alias("source_file"))
 
 
-def stripped(text: DataFrame) -> DataFrame:
-    """Every field stripped of blanks and one pair of surrounding quotes."""
-    # Strip each field once, whatever filters follow.
-    return fence(text.select(*[strip_field(n).alias(n) for n in BIKE_FIELDS], F.col("source_file")))
+def stripped(text: DataFrame, *fields: str) -> DataFrame:
+    """Fields stripped of blanks and one pair of surrounding quotes.
+
+    The fence keeps each field from being stripped again by later filters, and with that
+    every field named here in the scan, so name those that are needed. All by default.
+    """
+    if not fields:
+        return fence(text.select(*[strip_field(n).alias(n) for n in BIKE_FIELDS], F.col("source_file")))
+    return fence(text.select(*[strip_field(n).alias(n) for n in dict.fromkeys(fields)]))
 
 
 def not_header():
@@ -65,27 +70,29 @@ def not_header():
     return F.coalesce(F.col("trip_duration") != HEADER_DURATION, F.lit(True))
 
 
-def trip_rows(text: DataFrame) -> DataFrame:
-    """Stripped rows with header lines removed; repeated rows stay."""
-    return stripped(text).where(not_header())
+def trip_rows(text: DataFrame, *fields: str) -> DataFrame:
+    """Stripped rows with header lines removed; repeated rows stay. All fields by default."""
+    return stripped(text, *(("trip_duration", *fields) if fields else ())).where(not_header())
+
+
+STATION_IDS = ("start_station_id", "end_station_id")
 
 
-def station_rows(text: DataFrame) -> DataFrame:
-    """Stripped rows whose two station ids are digit strings (headers never are)."""
-    s = stripped(text)
-    return s.where(is_digits("start_station_id") & is_digits("end_station_id"))
+def station_rows(text: DataFrame, *more: str) -> DataFrame:
+    """Stripped station ids, and more fields, of rows where both are digit strings (headers never are)."""
+    return stripped(text, *STATION_IDS, *more).where(is_digits("start_station_id") & is_digits("end_station_id"))
 
 
-def trip_coordinates(text: DataFrame) -> DataFrame:
-    """Stripped rows with parsed start and end points; latitude comes first in the export."""
-    s = stripped(text)
-    return fence(s.select(
-        "*",
-        parse_double("start_station_longitude").alias("slon"),
-        parse_double("start_station_latitude").alias("slat"),
-        parse_double("end_station_longitude").alias("elon"),
-        parse_double("end_station_latitude").alias("elat"),
-    ))
+def trip_coordinates(text: DataFrame, *more: str) -> DataFrame:
+    """Parsed start and end points, and more stripped fields; latitude comes first in the export."""
+    points = {
+        "slon": "start_station_longitude",
+        "slat": "start_station_latitude",
+        "elon": "end_station_longitude",
+        "elat": "end_station_latitude",
+    }
+    s = stripped(text, *points.values(), *more)
+    return fence(s.select(*more, *[parse_double(field).alias(name) for name, field in points.items()]))
 
 
 def _value(c):

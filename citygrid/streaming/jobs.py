@@ -97,7 +97,7 @@ DEPARTURE_SCHEMA = "start_station_id string, window_start timestamp, n bigint"
 
 def station_departures_hourly(source: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Hourly departures per start station by event time, late rows up to 32 days included."""
-    s = stripped(bike_text(source)).select(
+    s = stripped(bike_text(source), "start_station_id", "start_time").select(
         "start_station_id", parse_any_time(F.col("start_time")).alias("ts")
     ).where(is_digits("start_station_id") & F.col("ts").isNotNull())
     counts = s.withWatermark("ts", LATE_ALLOWANCE).groupBy(F.window("ts", WINDOW), "start_station_id").agg(
