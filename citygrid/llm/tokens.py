@@ -19,7 +19,7 @@ from citygrid.llm.text import BYTE_VALUES, LOWER, SPACE, Spans, text_bytes
 PLAIN = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
 #: Marks that end a word; an apostrophe may begin one of the endings that stay together.
 MARK = np.array([0x20 < b < 0x7F and not chr(b).isalnum() and b != 0x27 for b in range(256)])
-OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -​    　﻿]")
+OTHER_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 KNOWN_WORDS = 2_000_000
 _encoders: dict[tuple[int, bool], Encoder] = {}
 

@@ -1,11 +1,13 @@
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 
-from citygrid.llm.exact_dedup import exact_groups
+from citygrid.llm.exact_dedup import EXACT_COPIES_SQL, exact_copies, exact_groups
 from citygrid.llm.line_dedup import drop_repeated_lines
 from citygrid.llm.passage_dedup import drop_repeated_passages
 from citygrid.llm.substring_dedup import drop_repeated_strings, suffix_order
@@ -95,3 +97,12 @@ def test_exact_groups(documents, keep):
 def test_empty_tables(documents):
     for find in (drop_repeated_lines, drop_repeated_passages, drop_repeated_strings, exact_groups):
         assert find(documents([])).collect() == []
+
+
+@pytest.mark.parametrize("table", ["sf0.001", "odd"])
+def test_exact_copies_match_sql(spark, data_root, table):
+    folder = os.path.join(data_root, table)
+    with duckdb.connect() as db:
+        db.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{folder}/documents.parquet')")
+        want = sorted(db.execute(EXACT_COPIES_SQL).fetchall())
+    assert sorted(tuple(r) for r in exact_copies(spark, folder).collect()) == want
