@@ -2,12 +2,12 @@
 
 A window of ``k`` consecutive symbols (words or bytes) has an anchor: the ``m`` symbols in it
 with the smallest hash. Equal windows have equal anchors, and consecutive windows mostly share
-one, so they travel together as one packed string, to the bucket of that anchor. Only anchors
-that occur more than once matter, which a partial count finds first; text without any of them
-stays where it is.
+one, so they travel together as one packed string, to the bucket of that anchor; a run of one
+repeated word is one string too. Only anchors that occur more than once matter, which a partial
+count finds first; text without any of them stays where it is.
 
 An anchor of a passage that a large part of all documents share would fill one bucket. Beyond
-``crowd`` strings the windows are told apart by their own 128-bit hashes instead: counted
+``crowd`` symbols the windows are told apart by their own 128-bit hashes instead: counted
 partially before the shuffle, and joined back in a way that adaptive execution can split.
 """
 
@@ -57,7 +57,7 @@ class Passages:
     ``k`` symbols make a window and ``m`` an anchor. ``across`` says that only windows of a
     document with a smaller ``doc_id`` count; otherwise any other occurrence does. ``sort``
     takes the packed strings of whole buckets and returns, for each window of each string,
-    whether it is repeated.
+    whether it is repeated. A bucket holds up to ``crowd`` symbols.
     """
 
     symbols: Callable[[np.ndarray, np.ndarray], Symbols]
@@ -65,33 +65,32 @@ class Passages:
     m: int
     across: bool
     sort: Callable[[Symbols, np.ndarray, np.ndarray], np.ndarray]
-    crowd: int = 20_000
+    crowd: int
 
     def segments(self, s: Symbols) -> tuple[np.ndarray, ...]:
-        """Runs of windows with one anchor: row, first symbol, symbol after the last, anchor."""
+        """Runs of windows with one anchor: row, first symbol, symbol after the last, anchor, and at how many places it lies."""
         at = window_starts(s.first, self.k)
         if not len(at):
-            return (at,) * 3 + (np.zeros(0, np.uint64),)
+            return (at,) * 3 + (np.zeros(0, np.uint64), at)
         grams = Spans(s.values(0)).windows(self.m)
         # ties fall to the leftmost place, which depends on the window's content alone
         ranked = (grams & ~LOW) | np.arange(len(grams), dtype=np.uint64)
         place = (sliding_min(ranked, self.k - self.m + 1)[at] & LOW).astype(np.int64)
-        new = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1]]))
+        anchor, moved = grams[place], np.concatenate([[True], place[1:] != place[:-1]])
+        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (at[1:] != at[:-1] + 1)]))
         last = np.append(new[1:], len(at)) - 1
         start = at[new]
-        return np.searchsorted(s.first, start, "right") - 1, start, at[last] + self.k, grams[place[new]]
+        return np.searchsorted(s.first, start, "right") - 1, start, at[last] + self.k, anchor[new], np.add.reduceat(moved.astype(np.int64), new)
 
     def anchors(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, _, _, anchor = self.segments(self.symbols(*text_piece(batch)))
-        if self.across:  # one is enough for each document
-            _, keep = np.unique(mix(anchor) ^ mix(rows.astype(np.uint64)), return_index=True)
-            rows, anchor = rows[keep], anchor[keep]
-        return pa.RecordBatch.from_arrays([*(taken(batch.column(c), rows) for c in KEY), signed(anchor)], names=[*KEY, "anchor"])
+        rows, start, stop, anchor, places = self.segments(self.symbols(*text_piece(batch)))
+        columns = [*(taken(batch.column(c), rows) for c in KEY), signed(anchor), pa.array(places), pa.array(stop - start)]
+        return pa.RecordBatch.from_arrays(columns, names=[*KEY, "anchor", "places", "size"])
 
     def chosen(self, batch: pa.RecordBatch, column: str) -> tuple[Symbols, tuple[np.ndarray, ...]]:
         """The segments of a batch whose anchors its rows list in ``column``."""
         s = self.symbols(*text_piece(batch))
-        rows, start, stop, anchor = self.segments(s)
+        rows, start, stop, anchor, _ = self.segments(s)
         lists = batch.column(column)
         wanted = mix(pc.list_flatten(lists).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) ^ mix(pc.list_parent_indices(lists).to_numpy().astype(np.uint64))
         keep = np.isin(mix(anchor) ^ mix(rows.astype(np.uint64)), wanted)
@@ -143,10 +142,10 @@ class Passages:
 
         ``docs`` is what ``keyed`` returns; ``by_document`` holds the same rows partitioned by key.
         """
-        anchors = map_texts(docs.where("doc_id is not null"), self.anchors, "doc_id long, text_key long, anchor long")
-        shared = anchors.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        shared = stored(shared.where("low < high" if self.across else "n > 1").select("anchor", "n"), "anchors")
-        few = F.col("n") <= self.crowd
+        anchors = map_texts(docs.where("doc_id is not null"), self.anchors, "doc_id long, text_key long, anchor long, places long, size long")
+        shared = anchors.groupBy("anchor").agg(F.sum("places").alias("n"), F.sum("size").alias("total"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        shared = stored(shared.where("low < high" if self.across else "n > 1").select("anchor", "total"), "anchors")
+        few = F.col("total") <= self.crowd
         wanted = anchors.join(shared, "anchor").groupBy(*KEY).agg(
             F.collect_set(F.when(few, F.col("anchor"))).alias("few"), F.collect_set(F.when(~few, F.col("anchor"))).alias("many")
         )

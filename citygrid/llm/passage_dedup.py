@@ -49,7 +49,7 @@ def kept_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def drop_repeated_passages(docs: DataFrame, words: int = 50, minimiser: int = 8, crowd: int = 20_000) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, words: int = 50, minimiser: int = 8, crowd: int = 1_000_000) -> DataFrame:
     """Cut every word that lies in ``words`` consecutive words which a smaller ``doc_id`` has too.
 
     Returns one row per document: ``doc_id``, ``n_words``, ``n_removed``, ``kept_sha256`` and

@@ -153,7 +153,7 @@ def kept_bytes(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = 200, anchor: int = 24, shallow: int = 128, crowd: int = 20_000) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = 200, anchor: int = 24, shallow: int = 128, crowd: int = 6_000_000) -> DataFrame:
     """Cut every byte that lies in a string of ``length`` bytes which also starts anywhere else.
 
     Returns one row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of

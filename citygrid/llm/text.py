@@ -18,6 +18,7 @@ SPACE[[0x20, *range(0x09, 0x0E)]] = True
 NOT_ALNUM = np.array([b < 0x80 and not (0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A) for b in range(256)])
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**64, (2, 256), np.uint64)
+HASHED_BYTES = 1 << 17
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -86,7 +87,13 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        return Spans(BYTE_VALUES[seed][self.data]).hashes(self.starts, self.ends)
+        """The hash of each word, a few at a time: the work takes many times the memory of the bytes."""
+        found = np.empty(len(self.starts), np.uint64)
+        cuts = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.data) + HASHED_BYTES, HASHED_BYTES)))
+        for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            a, b = self.starts[i], self.ends[j - 1]
+            found[i:j] = Spans(BYTE_VALUES[seed][self.data[a:b]]).hashes(self.starts[i:j] - a, self.ends[i:j] - a)
+        return found
 
 
 def rows_of(first: np.ndarray) -> np.ndarray:

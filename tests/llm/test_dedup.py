@@ -31,7 +31,7 @@ def made_up_texts(seed, n=60):
     return list(zip(r.sample(range(1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("crowd", [20_000, 2])
+@pytest.mark.parametrize("crowd", [1_000_000, 100, 2])
 def test_repeated_passages_match_brute_force(documents, crowd):
     rows, k = made_up_texts(1), 8
     first = {}
@@ -49,7 +49,7 @@ def test_repeated_passages_match_brute_force(documents, crowd):
     assert all(sha(r.text.encode()) == r.kept_sha256 for r in got)
 
 
-@pytest.mark.parametrize("crowd", [20_000, 2])
+@pytest.mark.parametrize("crowd", [1_000_000, 300, 2])
 def test_repeated_strings_match_brute_force(documents, crowd):
     rows, k = made_up_texts(2), 30
     texts = {i: (t or "").encode() for i, t in rows}
