@@ -69,6 +69,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[first[0] : first[-1]], first - first[0]
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
+    """The hash of each of the words, which follow each other. Works on a few at a time: it takes many times the memory of their bytes."""
+    found = np.empty(len(starts), np.uint64)
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data) + HASHED_BYTES, HASHED_BYTES)))
+    for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+        a, b = starts[i], ends[j - 1]
+        found[i:j] = Spans(BYTE_VALUES[seed][data[a:b]]).hashes(starts[i:j] - a, ends[i:j] - a)
+    return found
+
+
 class Words:
     """The words of a batch of texts: byte spans, and ``first``, the index of each row's first word."""
 
@@ -87,13 +97,7 @@ class Words:
         self.first = np.searchsorted(self.starts, offsets)
 
     def hashes(self, seed: int = 0) -> np.ndarray:
-        """The hash of each word, a few at a time: the work takes many times the memory of the bytes."""
-        found = np.empty(len(self.starts), np.uint64)
-        cuts = np.unique(np.searchsorted(self.starts, np.arange(0, len(self.data) + HASHED_BYTES, HASHED_BYTES)))
-        for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            a, b = self.starts[i], self.ends[j - 1]
-            found[i:j] = Spans(BYTE_VALUES[seed][self.data[a:b]]).hashes(self.starts[i:j] - a, self.ends[i:j] - a)
-        return found
+        return word_hashes(self.data, self.starts, self.ends, seed)
 
 
 def rows_of(first: np.ndarray) -> np.ndarray:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from citygrid.llm.text import BYTE_VALUES, LOWER, SPACE, Spans, text_bytes
+from citygrid.llm.text import LOWER, SPACE, text_bytes, word_hashes
 
 PLAIN = np.array([chr(b).isalnum() and b < 0x80 for b in range(256)])
 #: Marks that end a word; an apostrophe may begin one of the endings that stay together.
@@ -46,7 +47,7 @@ class Encoder:
         """The ids of some texts in one array, and how many each has."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found], np.int64)
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
     def learn(self, data: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         text = data.tobytes()
@@ -67,7 +68,7 @@ class Encoder:
         cuts[-1] = False
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], len(data))[: len(starts)]
-        words = Spans(BYTE_VALUES[0][data]).hashes(starts, ends)
+        words = word_hashes(data, starts, ends)
         distinct, first, kind = np.unique(words, return_index=True, return_inverse=True)
         if len(self.words) + len(distinct) > KNOWN_WORDS:
             self.forget()
