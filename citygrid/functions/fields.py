@@ -79,6 +79,22 @@ def parse_any_time(c) -> Column:
     )
 
 
+def iso_clock(c) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' as the wall-clock time written, free of any time zone, else NULL."""
+    t = F.trim(_c(c))
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), t.try_cast("timestamp_ntz"))
+
+
+def any_clock(c) -> Column:
+    """The three layouts of the bike exports as the wall-clock time written, free of any time zone."""
+    t = F.trim(_c(c))
+    day = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}:[0-9]{2})"
+    iso = F.when(t.rlike(day + "$"), F.regexp_replace(t, day, "$3-$1-$2 $4:00")).when(
+        t.rlike(day + ":[0-9]{2}$"), F.regexp_replace(t, day, "$3-$1-$2 $4")
+    )
+    return F.coalesce(iso.try_cast("timestamp_ntz"), iso_clock(t))
+
+
 def file_period(c) -> Column:
     """The month of a file as YYYY-MM, from names such as taxi_2011-05.csv or 201409-trips.csv."""
     return F.regexp_replace(F.regexp_extract(_c(c), r"([0-9]{4}-?[0-9]{2})", 1), r"^([0-9]{4})([0-9]{2})$", "$1-$2")

@@ -148,16 +148,6 @@ def convex_hull(points) -> Column:
     return F.when(F.size(pts) <= 2, pts).otherwise(hull)
 
 
-def ring_area(ring) -> Column:
-    """Unsigned area of one ring (open or closed)."""
-    return F.abs(ring_stats(ring)["a"])
-
-
-def polygon_of_ring(ring) -> Column:
-    """Wrap one ring as a single-part, single-ring geometry."""
-    return F.array(F.array(_c(ring)))
-
-
 def close_ring(ring) -> Column:
     """Repeat the first vertex at the end, as GeoJSON requires."""
     ring = _c(ring)

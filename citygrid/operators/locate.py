@@ -50,11 +50,11 @@ def endpoints(located: DataFrame, roles: dict[str, dict[str, str]], keep: tuple[
 def attach_by_id(ids: DataFrame, id_col: str, zones: DataFrame, zone_cols: list[str]) -> DataFrame:
     """Inner equi-join of ids with the zone of that id (the lowest feature_idx when an id repeats).
 
-    Input rows and repeats are kept; unknown ids vanish. The zone table is
-    bounded by the layer, so it is broadcast.
+    Input rows and repeats are kept; unknown ids vanish. Outlines are heavy and ids
+    mostly few, so no side is forced on every executor: the measured sizes decide.
     """
     z = zones.where(F.col("zone_id").isNotNull()).groupBy("zone_id").agg(
         F.min_by(F.struct(*zone_cols), F.col("feature_idx")).alias("z")
     )
     z = z.select(F.col("zone_id").alias(id_col), *[F.col(f"z.{c}").alias(c) for c in zone_cols])
-    return ids.join(F.broadcast(z), id_col)
+    return ids.join(z, id_col)

@@ -8,17 +8,18 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citygrid.functions.fields import file_period
 from citygrid.functions.geo import project_xy
 from citygrid.operators import overlay
 from citygrid.plans.catalog import CityData
-from citygrid.plans.hotspots import both_ends_located, count_activity_df, located_taxi, short_trip_filter
+from citygrid.plans.hotspots import activity_counts, both_ends_located, count_activity_df, located_taxi, short_trip_endpoints, short_trip_filter
 from citygrid.session import checkpoint_df
 from citygrid.sources.taxi import trip_points
 
 KMEANS_K = 10
-KMEANS_MAX_ROUNDS = 100
+# Centers that move less are settled; averages differ in their last digits from run to run.
+SETTLED_FEET = 1e-6
 HEAVY_HITTER_SHARE = 0.0045
-FORECAST_MONTHS = 12
 
 
 def short_trip_pickups(data: CityData) -> DataFrame:
@@ -51,16 +52,18 @@ def kmeans_short_trip_pickups(spark: SparkSession, root: str) -> DataFrame:
     vec = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
     model = KMeans(k=KMEANS_K, seed=7, maxIter=50, tol=1e-9).fit(vec)
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    prev = None
-    for _ in range(KMEANS_MAX_ROUNDS):
-        a = _assign(pts, centers)
-        stats = a.groupBy("cluster_id").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"), F.count(F.lit(1)).alias("n")).collect()
-        means = {r["cluster_id"]: (r["mx"], r["my"], r["n"]) for r in stats}
-        new = [(means[i][0], means[i][1]) if i in means else centers[i] for i in range(len(centers))]
-        sig = tuple(sorted((k, v[2]) for k, v in means.items()))
-        if new == centers and sig == prev:
+    while True:
+        found = _assign(pts, centers).groupBy("cluster_id").agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.max(F.struct("d2", "x", "y")).alias("far")).collect()
+        means = {r.cluster_id: (r.x, r.y) for r in found}
+        new = [means.get(i, c) for i, c in enumerate(centers)]
+        empty = [i for i in range(len(centers)) if i not in means]
+        far = max((r.far for r in found), default=None)
+        if empty and far and far.d2 > 0:  # the point farthest from its center starts the cluster anew
+            new[empty[0]] = (far.x, far.y)
+        moved = max(abs(p - q) for c, d in zip(centers, new) for p, q in zip(c, d))
+        centers = new
+        if moved < SETTLED_FEET:
             break
-        centers, prev = new, sig
     final = _assign(pts, centers)
     agg = final.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n_points"), F.sum("d2").alias("sse"))
     cdf = spark.createDataFrame([(i, c[0], c[1]) for i, c in enumerate(centers)], "cluster_id int, x double, y double")
@@ -71,33 +74,27 @@ def kmeans_short_trip_pickups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_monthly_block_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Next month's short-trip activity per block from a linear trend over its last twelve months.
+    """Next month's short-trip activity per block from a linear trend over all monthly files.
 
-    Months without activity count as zero. The forecast month is the month
-    after the last month seen in the data; forecasts below zero are clipped.
+    A trip counts in the month of its file, so a mistyped pickup date moves nothing. A block
+    without activity in a file's month counts zero there; months without a file say nothing.
+    The forecast month follows the last file; forecasts below zero are clipped.
     """
-    from citygrid.plans.hotspots import monthly_block_activity
-
-    monthly = monthly_block_activity(spark, root).groupBy("block_id", "month").agg(F.sum("n").alias("n"))
-    monthly = monthly.withColumn("m", (F.year(F.to_date(F.concat("month", F.lit("-01")))) * 12 + F.month(F.to_date(F.concat("month", F.lit("-01")))) - 1))
-    last = monthly.agg(F.max("m").alias("last")).withColumn("__k", F.lit(0))
-    blocks = monthly.select("block_id").distinct().withColumn("__k", F.lit(0)).join(F.broadcast(last), "__k")
-    grid = blocks.select("block_id", "last", F.explode(F.sequence(F.col("last") - (FORECAST_MONTHS - 1), F.col("last"))).alias("m"))
-    hist = grid.join(monthly.select("block_id", "m", "n"), ["block_id", "m"], "left").select(
-        "block_id", "last", (F.col("m") - F.col("last") + FORECAST_MONTHS - 1).cast("double").alias("t"),
-        F.coalesce("n", F.lit(0)).cast("double").alias("n"),
-    )
-    fit = hist.groupBy("block_id", "last").agg(
-        F.regr_slope("n", "t").alias("slope"), F.regr_intercept("n", "t").alias("intercept"),
-        F.avg("n").alias("mean"), F.sum("n").alias("last_year"),
-    )
+    data = CityData(spark, root)
+    day = F.to_date(F.concat(file_period("source_file"), F.lit("-01")))
+    month = F.when(file_period("source_file") != "", F.year(day) * 12 + F.month(day) - 1)
+    text = data.taxi().withColumn("m", month).where(F.col("m").isNotNull())
+    t = F.col("m").cast("double")
+    files = text.select("m").distinct().agg(F.count("*").alias("months"), F.avg(t).alias("mid"), F.var_pop(t).alias("spread"), F.max("m").alias("last"))
+    blocks = activity_counts(short_trip_endpoints(data, text, keep=("m",)), ("m",)).groupBy("block_id").agg(F.sum("n").alias("total"), F.sum(F.col("n") * t).alias("moment"))
+    fit = blocks.join(F.broadcast(files))  # one row
+    mean = F.col("total") / F.col("months")
+    slope = F.coalesce(F.try_divide(F.col("moment") / F.col("months") - F.col("mid") * mean, F.col("spread")), F.lit(0.0))
     nxt = F.col("last") + 1
-    month = F.format_string("%04d-%02d", F.floor(nxt / 12), nxt % 12 + 1)
-    pred = F.coalesce(F.col("intercept") + F.col("slope") * FORECAST_MONTHS, F.col("mean"))
     return fit.select(
-        "block_id", month.alias("month"), F.greatest(F.lit(0.0), pred).alias("forecast"),
-        F.col("last_year").cast("bigint").alias("last_year_n"),
-    ).where(F.col("last_year") > 0)
+        "block_id", F.format_string("%04d-%02d", F.floor(nxt / 12), nxt % 12 + 1).alias("month"),
+        F.greatest(F.lit(0.0), mean + slope * (nxt - F.col("mid"))).alias("forecast"), F.col("total").alias("history_n"),
+    )
 
 
 def approx_top_blocks(spark: SparkSession, root: str) -> DataFrame:

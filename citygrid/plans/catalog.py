@@ -73,12 +73,12 @@ class CityData:
         return _cache[key]
 
     def block_index(self) -> grid.ZoneIndex:
-        """Blocks by OBJECTID: exterior rings only, lowest OBJECTID first."""
+        """Blocks by OBJECTID: exterior rings only, lowest OBJECTID first. Features that share one stay apart."""
 
         def build():
             z = self.zones("blocks").where(F.col("zone_id").isNotNull())
             return grid.build_zone_index(
-                z.select(F.col("zone_id").alias("ord"), F.col("zone_id").alias("value"), "geom"), grid.EXTERIOR
+                z.select(F.struct("zone_id", "feature_idx").alias("ord"), F.col("zone_id").alias("value"), "geom"), grid.EXTERIOR
             )
 
         return self._index("blocks", build)

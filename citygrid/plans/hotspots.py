@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citygrid.functions.fields import iso_clock
 from citygrid.operators.locate import attach_by_id, endpoints, locate_ends
 from citygrid.operators.ranking import nest_ranking, number_rows, ranked_counts
 from citygrid.plans.catalog import CityData
@@ -132,6 +133,18 @@ def monthly_block_activity(spark: SparkSession, root: str) -> DataFrame:
     return activity_counts(ends, ("month",)).select("month", "borough", "block_id", "n")
 
 
+def block_trip_time_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Short-trip activity per block by weekday (1 is Monday) and hour of pickup.
+
+    Both ends of a trip count in the hour its pickup is written with.
+    """
+    data = CityData(spark, root)
+    clock = iso_clock("pickup_datetime")
+    text = data.taxi().withColumns({"weekday": F.weekday(clock) + 1, "hour": F.hour(clock)}).where(F.col("hour").isNotNull())
+    ends = short_trip_endpoints(data, text, keep=("weekday", "hour"))
+    return ends.groupBy("block_id", "weekday", "hour").agg(F.count(F.lit(1)).alias("n"))
+
+
 def role_counts(data: CityData, trips: DataFrame | None = None, each_alone: bool = False) -> DataFrame:
     """(role, borough, block_id, n) over trips with d <= 2.
 

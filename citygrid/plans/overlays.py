@@ -93,7 +93,7 @@ def buffer_zones(spark: SparkSession, root: str, distance: float = BUFFER_DISTAN
     )
     multi = parts.where(F.col("n_parts") > 1).select(
         F.col("feature_idx").cast("string").alias("group"),
-        (F.col("feature_idx") * 1000 + F.col("part")).cast("bigint").alias("pid"),
+        F.shiftleft(F.col("feature_idx"), 24).bitwiseOR(F.col("part").cast("bigint")).alias("pid"),
         F.array(F.array(close_ring(F.col("ring")))).alias("geom"),
     )
     pieces = checkpoint_df(overlay.union_pieces(multi))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citygrid.functions.fields import parse_double
+from citygrid.functions.fields import file_period, parse_double
 from citygrid.functions.geo import EARTH_RADIUS_MILES, haversine_miles
 from citygrid.functions.polygon import geom_centroid
 from citygrid.operators import grid
@@ -49,7 +49,7 @@ def station_blocks_df(data: CityData) -> DataFrame:
     loc = grid.fence(grid.lookup(st, "lon", "lat", data.block_index(), "block_id"))
     z = data.zones("blocks").where(F.col("zone_id").isNotNull())
     geo = z.groupBy(F.col("zone_id").alias("block_id")).agg(F.min_by("geometry_json", "feature_idx").alias("geometry"))
-    return loc.join(F.broadcast(geo), "block_id", "left").select(
+    return loc.join(geo, "block_id", "left").select(
         "station_id", "station_name", "lon", "lat", "block_id", "geometry", "is_test"
     )
 
@@ -80,10 +80,14 @@ def pool_order():
 
 
 def _as_map(data: CityData, rows: DataFrame) -> DataFrame:
-    numbered = number_rows(rows, pool_order())
+    return _with_features(data, number_rows(rows, pool_order()), "feature_id", "period", "borough", "rank", "block_id", "n")
+
+
+def _with_features(data: CityData, numbered: DataFrame, *columns: str) -> DataFrame:
+    """These columns of numbered rows, and the GeoJSON feature of each row's block."""
     g = attach_by_id(numbered, "block_id", data.zones("blocks"), ["properties_json", "geometry_json"])
     return g.select(
-        "feature_id", "period", "borough", "rank", "block_id", "n",
+        *columns,
         feature_text(F.col("feature_id"), F.col("properties_json"), F.col("geometry_json")).alias("feature"),
     )
 
@@ -98,6 +102,29 @@ def candidate_sites_df(data: CityData, mode: str = "bag") -> DataFrame:
     return _as_map(data, kept)
 
 
+def candidate_sites_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The candidate map of every year of taxi files, and in how many years each block survives.
+
+    Each year ranks its own trips and starts again from the full list of stations.
+    """
+    data = CityData(spark, root)
+    year = F.substring(file_period("source_file"), 1, 4).try_cast("int")
+    ends = short_trip_endpoints(data, data.taxi().withColumn("year", year).where(F.col("year").isNotNull()), keep=("year",))
+    ranked = ranked_counts(activity_counts(ends, ("year",)), ["year", "borough"], "block_id", TOP_BLOCKS)
+    order = [F.col("borough"), F.col("rank")]
+    kept = checkpoint_df(remove_bag(ranked, served_lines(data), "block_id", order, within=("year",)))
+    years = kept.groupBy("block_id").agg(F.count_distinct("year").alias("n_years"))
+    numbered = number_rows(kept, order, ["year"]).join(years, "block_id")
+    return _with_features(data, numbered, "year", "feature_id", "borough", "rank", "block_id", "n", "n_years")
+
+
+def write_yearly_maps(spark: SparkSession, root: str, folder: str) -> None:
+    """Write one FeatureCollection for each year with candidates, to ``<folder>/year=<year>``."""
+    maps = checkpoint_df(candidate_sites_by_year(spark, root))
+    for row in maps.select("year").distinct().collect():  # one row per year
+        write_feature_collection(maps.where(F.col("year") == row.year), f"{folder}/year={row.year}")
+
+
 def candidate_sites(spark: SparkSession, root: str) -> DataFrame:
     """Busiest short-trip blocks of two periods, pooled, minus one pooled row per station in the block."""
     return candidate_sites_df(CityData(spark, root), "bag")

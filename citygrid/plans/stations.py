@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.functions.fields import is_digits
+from citygrid.functions.fields import any_clock, is_digits
 from citygrid.functions.geo import haversine_miles
 from citygrid.operators import grid
 from citygrid.operators.ranking import top_k_per_group
@@ -19,8 +19,10 @@ from citygrid.functions.sqltext import dec, haversine, strip
 from citygrid.sources.stations import station_points, typed_stations
 
 TOP_DESTINATIONS = 5
-# Relative standard deviation asked of the distinct-count sketches.
+# Relative standard deviation asked of the distinct-count sketches: three figures for the whole
+# table, and one per station, whose sketches are many and so a smaller size.
 DISTINCT_RSD = 0.005
+STATION_DISTINCT_RSD = 0.0125
 
 
 def station_activity_df(data: CityData) -> DataFrame:
@@ -98,7 +100,8 @@ def top_station_destinations(spark: SparkSession, root: str) -> DataFrame:
     """For each start station, the five end stations its riders go to most."""
     rows = station_rows(CityData(spark, root).bike())
     pairs = rows.groupBy("start_station_id", "end_station_id").agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").desc(), F.col("end_station_id").cast("decimal(38,0)").asc(), F.col("end_station_id").asc()]
+    digits = F.ltrim("end_station_id", F.lit("0"))  # numeric order for ids of any length
+    order = [F.col("n").desc(), F.length(digits).asc(), digits.asc(), F.col("end_station_id").asc()]
     return top_k_per_group(pairs, ["start_station_id"], order, TOP_DESTINATIONS).select(
         "start_station_id", "rank", "end_station_id", "n"
     )
@@ -109,10 +112,25 @@ def approx_distinct_bikes_per_station(spark: SparkSession, root: str) -> DataFra
     rows = station_rows(CityData(spark, root).bike(), "bike_id").where(F.col("bike_id") != "")
     return rows.groupBy("start_station_id").agg(
         F.count(F.lit(1)).alias("departures"),
-        F.approx_count_distinct("bike_id", DISTINCT_RSD).alias("approx_bikes"),
+        F.approx_count_distinct("bike_id", STATION_DISTINCT_RSD).alias("approx_bikes"),
     )
 
 
+def station_rebalancing_need(spark: SparkSession, root: str) -> DataFrame:
+    """Departures minus arrivals per station and hour of the day, over all days.
+
+    Above zero the station loses bikes in that hour, below zero it fills up. The hour is
+    the one written; a time that does not parse leaves out its own side of the trip only.
+    """
+    rows = station_rows(CityData(spark, root).bike(), "start_time", "stop_time")
+    end = lambda side, time, dep: F.struct(
+        F.col(f"{side}_station_id").alias("station_id"), F.hour(any_clock(time)).alias("hour"), F.lit(dep).alias("dep"), F.lit(1 - dep).alias("arr")
+    )
+    ends = rows.select(F.inline(F.array(end("start", "start_time", 1), end("end", "stop_time", 0)))).where("hour is not null")
+    both = ends.groupBy("station_id", "hour").agg(F.sum("dep").alias("departures"), F.sum("arr").alias("arrivals"))
+    return both.withColumn("need", F.col("departures") - F.col("arrivals"))
+
+
 def station_coordinate_drift(spark: SparkSession, root: str) -> DataFrame:
     """Stations whose written position varies over time or differs from the station list."""
     data = CityData(spark, root)

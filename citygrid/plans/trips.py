@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.functions.fields import file_period, parse_double
+from citygrid.functions.fields import file_period, iso_clock, parse_double
 from citygrid.functions.geo import SQFT_PER_SQMI, haversine_miles
 from citygrid.functions.sqltext import dec, integer, period, strip
 from citygrid.operators.grid import fence
@@ -148,7 +148,7 @@ def hourly_activity_by_borough(spark: SparkSession, root: str) -> DataFrame:
     data = CityData(spark, root)
     t = data.taxi().select(
         parse_double("pickup_longitude").alias("plon"), parse_double("pickup_latitude").alias("plat"),
-        F.try_to_timestamp(F.trim("pickup_datetime"), F.lit("yyyy-MM-dd HH:mm:ss")).alias("ts"),
+        iso_clock("pickup_datetime").alias("ts"),
     )
     t = fence(t).where(F.col("plon").isNotNull() & F.col("plat").isNotNull() & F.col("ts").isNotNull())
     loc = locate_ends(t, {"pickup": ("plon", "plat")}, {"boroughs": data.borough_index()})

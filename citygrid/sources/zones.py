@@ -2,8 +2,8 @@
 
 A layer arrives as rows of (feature_idx, feature) where feature is the text of
 one GeoJSON Feature, possibly followed by the comma of a one-feature-per-line
-export. The text is parsed with Spark's JSON reader in FAILFAST mode, so a
-feature that does not parse stops the job instead of silently becoming NULL.
+export. A feature that does not parse, or whose geometry is neither null nor a
+polygon type, stops the job instead of silently becoming NULL.
 """
 
 from __future__ import annotations
@@ -65,7 +65,12 @@ def _to_points(arr):
 def parse_features(rows: DataFrame) -> DataFrame:
     """Decode feature text: (feature_idx, geom_type, geom, properties_json, feature_id_text,
     geometry_json), the last being the geometry object as JSON text."""
-    text = F.regexp_replace(F.col("feature"), r",\s*$", "")
+    raw = F.regexp_replace(F.col("feature"), r",\s*$", "")
+    kind, shape = F.get_json_object(raw, "$.geometry.type"), F.get_json_object(raw, "$.geometry.coordinates")
+    no_shape = F.array_contains(F.json_object_keys(raw), "geometry") & F.get_json_object(raw, "$.geometry").isNull()
+    readable = no_shape | (kind.isin("Polygon", "MultiPolygon") & shape.isNotNull())
+    refused = F.raise_error(F.concat(F.lit("not a polygon feature: "), F.coalesce(F.left(raw, F.lit(200)), F.lit("NULL"))))
+    text = F.when(F.coalesce(readable, F.lit(False)), raw).otherwise(refused.cast("string"))
     f = F.from_json(text, FEATURE_SCHEMA, {"mode": "FAILFAST"})
     parsed = rows.select("feature_idx", f.alias("f"), F.get_json_object(text, "$.geometry").alias("geometry_json"))
     gtype = F.col("f.geometry.type")
