@@ -4,6 +4,10 @@ Word counts cover every training document. The most frequent words become the vo
 recurrent model (``recurrent``), which gives all others one class; among those, a word has the
 probability that its count over the corpus says. Documents are dealt into shards of similar
 size, and the distinct words of each shard are all that travels to meet the counts.
+
+The recurrent weights are learned from every training document, in rounds. In each round, every
+class of documents goes on from the same weights with its next documents, and the mean of what
+the classes have learned is where the next round begins.
 """
 
 from __future__ import annotations
@@ -15,12 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.llm.frames import keyed, pieces, stored, table, text_piece, whole_groups
+from citygrid.llm.frames import keyed, map_texts, pieces, stored, table, text_piece, whole_groups
 from citygrid.llm.recurrent import Recurrent
 from citygrid.llm.text import LOWER, Words
 
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 SHARD_DOCS = 2_000
+#: Documents that one copy of the weights learns from, one after another, and how often copies are averaged.
+CLASS_DOCS = 4_000
+ROUNDS = 8
+#: Weights that are averaged together.
+SLICE = 1 << 14
 
 
 def tokens_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -59,18 +68,71 @@ def vocabulary_ids(tokens: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[order][at] == tokens, order[at], len(order))
 
 
-def score_documents(docs: DataFrame, vocabulary: int = 4096, sample: int = 3_000) -> DataFrame:
+def learned(texts: DataFrame, known: np.ndarray, classes: int, rounds: int) -> Recurrent:
+    """A recurrent model of all ``texts`` (``doc_id``, ``text_key``, ``text``) with the vocabulary ``known``."""
+    model, small = Recurrent(len(known)), np.min_scalar_type(len(known))
+    rank = F.xxhash64("doc_id", "text_key")
+    tasks = min(classes, 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    # another hash than that of the order, so that each class and round is a fair sample
+    dealt = texts.select(F.pmod(F.xxhash64(rank), F.lit(classes * rounds)).alias("place"), rank.alias("rank"), "text")
+    dealt = dealt.select(F.floor(F.col("place") / rounds).alias("class"), (F.col("place") % rounds).alias("round"), "rank", "text")
+
+    def as_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
+        tokens, first = tokens_of(batch)
+        ids = vocabulary_ids(tokens, known).astype(small)
+        held = pa.array([ids[i:j].tobytes() for i, j in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())
+        return pa.RecordBatch.from_arrays([batch.column("class"), batch.column("rank"), held], names=["class", "rank", "ids"])
+
+    for n in range(rounds):
+        start = model.p
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The sum of the weights that this task's classes end with, each as often as it has words."""
+            total, size = 0, 0
+            for batch in whole_groups(batches, "class"):
+                own = batch.column("class").to_numpy()
+                cuts = np.append(np.flatnonzero(np.diff(own, prepend=-1)), len(own))
+                for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+                    ids = np.frombuffer(b"".join(batch.column("ids").slice(i, j - i).to_pylist()), small).astype(np.int32)
+                    copy = Recurrent(len(known))
+                    copy.p = {k: v.copy() for k, v in start.items()}
+                    copy.fit(np.append(np.int32(0), ids), part=(n / rounds, (n + 1) / rounds))
+                    total += len(ids) * np.concatenate([v.ravel() for v in copy.p.values()]).astype(np.float64)
+                    size += len(ids)
+            if size:
+                parts = [(total[a : a + SLICE] / size).astype(np.float32).tobytes() for a in range(0, len(total), SLICE)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int64()), pa.array([size] * len(parts), pa.int64()), pa.array(parts, pa.binary())], names=["slice", "n", "weights"])
+
+        def mean(parts: pa.Table) -> pa.Table:
+            n = parts.column("n").to_numpy()
+            total = sum(k * np.frombuffer(w, np.float32).astype(np.float64) for k, w in zip(n, parts.column("weights").to_pylist()))
+            return pa.table({"slice": parts.column("slice")[:1], "weights": pa.array([(total / n.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+        ids = map_texts(dealt.where(F.col("round") == n), as_ids, "class long, rank long, ids binary")
+        by_class = ids.repartitionById(tasks, (F.col("class") % tasks).cast("int")).sortWithinPartitions("class", "rank")
+        ends = by_class.mapInArrow(learn, "slice long, n long, weights binary")
+        found = ends.groupBy("slice").applyInArrow(mean, "slice long, weights binary").toArrow().sort_by("slice")
+        if found.num_rows:
+            flat, at = np.frombuffer(b"".join(found.column("weights").to_pylist()), np.float32), 0
+            model.p = {}
+            for k, v in start.items():
+                model.p[k] = flat[at : at + v.size].reshape(v.shape)
+                at += v.size
+    return model
+
+
+def score_documents(docs: DataFrame, vocabulary: int = 4096) -> DataFrame:
     """One row per document with the log10-probabilities of its whole text.
 
     ``score`` is the recurrent model's and ``base_score`` that of smoothed word counts alone.
     ``n_tokens`` counts words and one end, ``n_known`` those that training documents have, and
-    ``train_tokens`` all tokens of these. ``held_out`` documents are never learned from. The
-    recurrent weights are fitted on up to ``sample`` training documents, chosen by a hash; counts
-    cover all. Null texts are empty. Without training documents all words are unknown.
+    ``train_tokens`` all tokens of these. ``held_out`` documents are never learned from; counts
+    and recurrent weights cover all others. Null texts are empty. Without training documents all
+    words are unknown.
     """
-    spark = docs.sparkSession
     rows = keyed(docs).withColumn("held_out", tenth())
-    shards = max(1, -(-docs.count() // SHARD_DOCS))
+    size = docs.count()
+    shards, classes = max(1, -(-size // SHARD_DOCS)), max(1, -(-size // CLASS_DOCS))
     dealt = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(shards))).select("shard", "doc_id", "held_out", "text")
     by_shard = dealt.repartition("shard").sortWithinPartitions("shard")
     words = stored(by_shard.mapInArrow(shard_words, "shard long, word long, n long"), "words")
@@ -82,21 +144,7 @@ def score_documents(docs: DataFrame, vocabulary: int = 4096, sample: int = 3_000
     ends = counts.where(F.col("word") == end).first()
     rare, kinds = total - sum(r.n for r in top) - (ends.n if ends else 0), distinct - len(top) - (1 if ends else 0)
 
-    chosen = rows.where(~F.col("held_out")).select("doc_id", "text_key").orderBy(F.xxhash64("doc_id", "text_key")).limit(sample)
-
-    def as_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            tokens, first = tokens_of(batch)
-            ids = vocabulary_ids(tokens, known).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([ids[i:j].tobytes() for i, j in zip(first[:-1], first[1:])], pa.binary())], names=["doc_id", "ids"])
-
-    texts = rows.join(F.broadcast(chosen), ["doc_id", "text_key"], "left_semi").select("doc_id", "text")  # at most ``sample`` pairs of numbers
-    lines = texts.mapInArrow(as_ids, "doc_id long, ids binary").toArrow().sort_by("doc_id")
-    model = Recurrent(len(known))
-    if lines.num_rows:
-        order = np.random.default_rng(2).permutation(lines.num_rows)
-        held = lines.column("ids").to_pylist()
-        model.fit(np.concatenate([np.zeros(1, np.int32), *(np.frombuffer(held[i], np.int32) for i in order)]))
+    model = learned(rows.where(~F.col("held_out")), known, classes, ROUNDS if classes > 1 else 1)
     model.moments = {}
 
     def scored(key: tuple, documents: pa.Table, found: pa.Table) -> pa.Table:

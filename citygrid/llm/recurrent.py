@@ -78,31 +78,48 @@ class Recurrent:
             states.append(h)
         grads = {k: np.zeros_like(v) for k, v in self.p.items()}
         _, back = self.predict(np.concatenate(states), window[1:].ravel(), grads)
-        back, later = back.reshape(len(states), -1, n), np.zeros_like(h)
+        back, later, changes = back.reshape(len(states), -1, n), np.zeros_like(h), []
         for t in range(len(states) - 1, -1, -1):
             words, before, z, r, new, s = kept[t]
             d = back[t] + later
             d_new = d * (1 - z) * (1 - new**2)
             d_gates = np.concatenate([d * (before - new) * z * (1 - z), d_new * s * r * (1 - r)], axis=1)
             d_state = np.concatenate([d_gates, d_new * r], axis=1)
-            np.add.at(grads["input"], words, np.concatenate([d_gates, d_new], axis=1))
+            changes.append(np.concatenate([d_gates, d_new], axis=1))
             grads["state"] += before.T @ d_state
             later = np.where(words[:, None] == 0, np.float32(0), d * z + d_state @ self.p["state"].T)
+        read = window[len(states) - 1 :: -1].ravel()
+        order = np.argsort(read, kind="stable")
+        head = np.flatnonzero(np.diff(read[order], prepend=-1))
+        grads["input"][read[order[head]]] = np.add.reduceat(np.concatenate(changes)[order], head)
         self.steps += 1
-        for k, g in grads.items():  # Adam
+        for k, g in grads.items():  # Adam, in place
             g /= window[1:].size / 50
             m, v = self.moments[k]
-            m += 0.1 * (g - m)
-            v += 0.01 * (g * g - v)
-            self.p[k] -= rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-6)
+            m *= 0.9
+            m += 0.1 * g
+            g *= g
+            g *= 0.01
+            v *= 0.99
+            v += g
+            np.sqrt(np.divide(v, 1 - 0.99**self.steps, out=g), out=g)
+            g += 1e-6
+            np.divide(m, g, out=g)
+            g *= rate / (1 - 0.9**self.steps)
+            self.p[k] -= g
         return h
 
-    def fit(self, text: np.ndarray, streams: int = 64, window: int = 16, rate: float = 0.01) -> None:
-        """Learn from texts that follow each other, read in parallel streams with their states carried on."""
+    def fit(self, text: np.ndarray, streams: int = 64, window: int = 16, rate: float = 0.01, part: tuple[float, float] = (0, 1)) -> None:
+        """Learn from texts that follow each other, read in parallel streams with their states carried on.
+
+        The rate falls to almost nothing over all that is learned; ``part`` says which part of it ``text`` is.
+        """
         streams = max(1, min(streams, len(text) // (2 * window)))
-        table, h = text[: len(text) // streams * streams].reshape(streams, -1).T, np.zeros((streams, self.size), np.float32)
-        for at in range(0, len(table) - 1, window):
-            h = self.learn(table[at : at + window + 1], h, rate * (1 - at / len(table)) + 1e-4)
+        size, h = -(-len(text) // streams), np.zeros((streams, self.size), np.float32)
+        # a stream ends with the first word of the next, and the last goes on from the start, so no word is left out
+        table = np.resize(text, size * streams + 1)[np.arange(size + 1)[:, None] + size * np.arange(streams)]
+        for at in range(0, size, window):
+            h = self.learn(table[at : at + window + 1], h, rate * (1 - part[0] - (part[1] - part[0]) * at / size) + 1e-4)
 
     def score(self, words: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
         """The log-probability of each whole text. Texts are read side by side, longest first, each to its end."""

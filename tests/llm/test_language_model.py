@@ -5,8 +5,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from citygrid.llm.language_model import document_likelihood, score_documents
+from citygrid.llm.frames import keyed
+from citygrid.llm.language_model import document_likelihood, learned, score_documents, tokens_of
 from citygrid.llm.recurrent import Recurrent
 
 
@@ -47,6 +49,15 @@ def test_scores_are_probabilities_and_beat_counts(spark, data_root):
     assert sum(r.score for r in own) > sum(r.base_score for r in own)
 
 
+def test_weights_are_learned_from_every_document(documents):
+    rows = [(i, f"word{i}") for i in range(4000)]
+    tokens, _ = tokens_of(pa.RecordBatch.from_pydict({"text": [t for _, t in rows]}))
+    known = np.concatenate([tokens[1:2], tokens[::2]])  # the end, then each document's only word
+    before = Recurrent(len(known)).p["input"][: len(known)]
+    after = learned(keyed(documents(rows)), known, classes=3, rounds=2).p["input"][: len(known)]
+    assert (before != after).any(axis=1).all()
+
+
 def test_odd_rows(documents):
     got = score_documents(documents([(1, None), (1, None), (None, "A b"), (3, "a  B\n")])).collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 3), (1, 1), (1, 1), (3, 3)]
