@@ -86,6 +86,19 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.join(lists, KEY, "left")
 
 
+def repeated_keys(rows: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_key`` that several rows share. Rows without a ``doc_id`` share nothing."""
+    counts = rows.where("doc_id is not null").groupBy(*KEY).agg(F.count("*").alias("n"))
+    return stored(counts.where("n > 1").select(*KEY), "repeated")
+
+
+def one_of_each(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` with only one of those that share a key in ``repeated``."""
+    if repeated.isEmpty():
+        return rows
+    return rows.join(repeated, KEY, "left_anti").unionByName(rows.join(repeated, KEY, "left_semi").dropDuplicates(KEY))
+
+
 def span_arrays(column: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and stops of all spans of a batch, counted from the batch's first symbol."""
     rows = pc.list_parent_indices(column).to_numpy()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.llm.components import components
-from citygrid.llm.frames import KEY, keyed, map_texts, stored, table, text_piece, whole_groups
+from citygrid.llm.frames import KEY, keyed, map_texts, one_of_each, repeated_keys, stored, table, text_piece, whole_groups
 from citygrid.llm.text import LOWER, Spans, Words, mix, signed, window_starts
 
 GROUPS = 256
@@ -158,6 +158,14 @@ def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def near_groups(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to, directly or through others.
 
+    See ``linked_texts`` for what is linked.
+    """
+    return linked_texts(docs, size, crowd).select("doc_id", "n_shingles", "component_id")
+
+
+def linked_texts(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFrame:
+    """The rows of ``near_groups`` with ``text_key``, and ``first``: whether this text stands for its group.
+
     A shingle is ``size`` words, lower-cased in ASCII; a shorter text is one shingle. Texts without
     words, and rows without a ``doc_id``, are linked with nothing. Rows that share an id are one
     document. A block of more than ``crowd`` sets is worked on in pairs of its slices.
@@ -209,18 +217,27 @@ def near_groups(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFram
 
 
 def labelled(found: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
-    """Carry the components of sets over to documents and name each by its smallest ``doc_id``."""
-    own = sets.join(parts, sets["set_id"] == parts["node"], "left").select("d1", "d2", "doc_id", F.coalesce("component", "set_id").alias("part"))
-    names = own.groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    known = own.join(names, "part").select("d1", "d2", "component_id")
-    apart: Column = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.join(known, ["d1", "d2"], "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), apart).alias("component_id"))
+    """Carry the components of sets over to documents and name each by its smallest ``doc_id``; of several texts under it, one is first."""
+    own = sets.join(parts, sets["set_id"] == parts["node"], "left").select("d1", "d2", *KEY, F.coalesce("component", "set_id").alias("part"))
+    names = own.groupBy("part").agg(F.min(F.struct(*KEY)).alias("best"))
+    known = own.join(names, "part").select("d1", "d2", "best")
+    apart: Column = F.when(F.col("n") > 0, F.col("best.doc_id")).otherwise(F.col("doc_id"))
+    first = (F.col("n") == 0) | F.col("doc_id").isNull() | (F.struct(*KEY) == F.col("best"))
+    return found.join(known, ["d1", "d2"], "left").select(
+        *KEY, F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), apart).alias("component_id"), first.alias("first")
+    )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all its columns."""
-    groups = near_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, docs["doc_id"] == groups["doc_id"], "left_anti")
+    """One row of each group of near copies, with all its columns: the smallest id's.
+
+    Texts are judged one by one, also where they share an id. Of rows that repeat both id and text
+    one stays. Rows without a ``doc_id`` all do.
+    """
+    texts = stored(linked_texts(docs).select(*KEY, "first"), "texts")
+    rows = keyed(docs, F.struct("*").alias("row")).select(*KEY, "row")
+    left = rows.join(texts.where("not first").select(*KEY).distinct(), KEY, "left_anti")
+    return one_of_each(left, repeated_keys(texts.where("first"))).select("row.*")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

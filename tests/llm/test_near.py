@@ -56,10 +56,17 @@ def test_odd_rows_stay(documents):
     got = sorted(tuple(-1 if x is None else x for x in r) for r in near_groups(documents(rows)).collect())
     assert got == [(-1, 1, -1), (3, 0, 3), (7, 1, 7), (7, 1, 7), (9, 1, 7)]
     left = drop_near_copies(documents(rows)).collect()
-    assert sorted(x.doc_id or 0 for x in left) == [0, 3, 7, 7]
+    assert sorted(x.doc_id or 0 for x in left) == [0, 3, 7]
     assert near_groups(documents([])).collect() == []
 
 
+def test_texts_under_one_id_are_judged_apart(documents):
+    copy, other = "one two three four five six", "quite another text that nobody else has"
+    rows = [(1, copy), (5, copy), (5, other), (5, other), (6, other), (7, None), (7, None)]
+    left = drop_near_copies(documents(rows)).collect()
+    assert sorted((x.doc_id, x.text or "") for x in left) == [(1, copy), (5, other), (7, "")]
+
+
 def test_long_chains_are_one_component(spark):
     edges = [(i, i + 1) for i in range(100)] + [(500, 400), (500, 600)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
