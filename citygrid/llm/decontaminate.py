@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from citygrid.llm.frames import keyed, pieces, stored, table
 from citygrid.llm.text import LOWER, NOT_ALNUM, Spans, Words, covered, rows_of, sliding_min, text_bytes, window_starts
 
-MATCH = "struct<n_words: bigint, hits: array<struct<start: bigint, stop: bigint>>, items: array<string>>"
+MATCH = "struct<n_words: bigint, hits: array<struct<start: bigint, stop: bigint>>, items: array<string>, leaked: boolean>"
 SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
 
@@ -37,7 +37,7 @@ class BenchmarkIndex:
     """Fingerprints and windows of a bounded block of benchmark items, by window length."""
 
     def __init__(self, ids: list[str], texts: list[str], window: int, gram: int):
-        self.ids, self.by_length = np.array(ids, object), {}
+        self.ids, self.by_length, self.window = np.array(ids, object), {}, window
         words, values = words_of(pa.array(texts, pa.string()))
         size, spans = np.diff(words.first), Spans(values)
         for n in np.unique(np.minimum(size[size > 0], window)).tolist():
@@ -50,9 +50,10 @@ class BenchmarkIndex:
             order = np.lexsort((rows, codes))
             self.by_length[n] = g, np.unique(fingerprints(spans, at, n, g)), codes[order], rows[order]
 
-    def hits(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and stops of all windows found, and pairs of row and item."""
-        spans, starts, stops, rows, items = Spans(values), [], [], [], []
+    def hits(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Starts and stops of all windows found, pairs of row and item, and the rows that hold a full
+        window, or consist for the most part of one item that is shorter."""
+        spans, starts, stops, rows, items, leaked = Spans(values), [], [], [], [], []
         for n, (gram, prints, codes, owners) in self.by_length.items():
             at = window_starts(words.first, n)
             own = fingerprints(spans, at, n, gram)
@@ -66,11 +67,24 @@ class BenchmarkIndex:
             starts.append(at)
             stops.append(at + n)
             row = np.searchsorted(words.first, at, "right") - 1
+            leaked.append(row if n == self.window else mostly(row, code, at, n, np.diff(words.first)))
             _, once = np.unique(np.stack([row.astype(np.uint64), code]), axis=1, return_index=True)
             row, low, count = row[once], low[once], count[once]
             rows.append(np.repeat(row, count))
             items.append(owners[np.arange(count.sum()) + np.repeat(low - (np.cumsum(count) - count), count)])
-        return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, stops, rows, items))
+        return tuple(np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, stops, rows, items, leaked))
+
+
+def mostly(row: np.ndarray, code: np.ndarray, at: np.ndarray, n: int, size: np.ndarray) -> np.ndarray:
+    """Rows of which one string of ``n`` words, found at ``at``, covers more than half of their ``size`` words."""
+    order = np.lexsort((at, code, row))
+    row, code, at = row[order], code[order], at[order]
+    head = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (code[1:] != code[:-1])])[: len(row)])
+    if not len(head):
+        return row
+    own = np.minimum(np.diff(at, append=at[-1] + n), n)  # occurrences may overlap
+    own[np.append(head[1:], len(row)) - 1] = n
+    return row[head][2 * np.add.reduceat(own, head) > size[row[head]]]
 
 
 def lists(rows: np.ndarray, values: pa.Array, n: int) -> pa.Array:
@@ -80,10 +94,13 @@ def lists(rows: np.ndarray, values: pa.Array, n: int) -> pa.Array:
 def matched(texts: pa.Array, before: pa.Array, index: BenchmarkIndex) -> pa.Array:
     """The matches of each text, merged with those found by earlier blocks of items."""
     words, values = words_of(texts)
-    starts, stops, rows, items = index.hits(words, values)
+    starts, stops, rows, items, full = index.hits(words, values)
+    leaked = np.zeros(len(texts), bool)
+    leaked[full] = True
     found = {(r, i) for r, i in zip(rows.tolist(), index.ids[items].tolist())}
     old = [(r, x) for r, x in enumerate(before.to_pylist()) if x] if before.null_count < len(before) else []
     found |= {(r, i) for r, x in old for i in x["items"]}
+    leaked[[r for r, x in old if x["leaked"]]] = True
     spans = [(words.first[r] + h["start"], words.first[r] + h["stop"]) for r, x in old for h in x["hits"]]
     if spans:
         starts, stops = np.append(starts, [a for a, _ in spans]), np.append(stops, [b for _, b in spans])
@@ -97,7 +114,7 @@ def matched(texts: pa.Array, before: pa.Array, index: BenchmarkIndex) -> pa.Arra
     hits = pa.StructArray.from_arrays([pa.array(begin - words.first[owner]), pa.array(end - words.first[owner])], fields=list(SPAN))
     pairs = sorted(found)
     names = lists(np.array([r for r, _ in pairs], np.int64), pa.array([i for _, i in pairs], pa.string()), len(texts))
-    return pa.StructArray.from_arrays([pa.array(np.diff(words.first)), lists(owner, hits, len(texts)), names], names=["n_words", "hits", "items"])
+    return pa.StructArray.from_arrays([pa.array(np.diff(words.first)), lists(owner, hits, len(texts)), names, pa.array(leaked)], names=["n_words", "hits", "items", "leaked"])
 
 
 def benchmark_blocks(benchmark: DataFrame, window: int, gram: int, block_chars: int) -> Iterator[BenchmarkIndex]:
@@ -126,7 +143,8 @@ def match_column(index: BenchmarkIndex, text: Column, before: Column) -> Column:
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5, block_chars: int = 4_000_000) -> DataFrame:
     """Every row of ``docs`` whole, as ``row``, with ``match``: its number of words, the word spans that
-    occur in ``benchmark`` and the ids of the items they occur in.
+    occur in ``benchmark``, the ids of the items they occur in, and whether the text has ``leaked``: it holds
+    a full window, or one shorter item makes up most of it.
 
     Words are runs of letters and digits, lower-cased in ASCII; any byte above ASCII counts as a
     letter. Null and empty texts have no words and match nothing. A null ``item_id`` is named by
@@ -151,8 +169,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options: int) -> Data
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark window."""
-    return benchmark_matches(docs, benchmark, **options).where(F.size("match.hits") == 0).select("row.*")
+    """The rows of ``docs`` without benchmark text.
+
+    An item of fewer words than a window, such as a name, also occurs in clean texts. It only counts
+    where it makes up more than half of the words.
+    """
+    return benchmark_matches(docs, benchmark, **options).where(~F.col("match.leaked")).select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

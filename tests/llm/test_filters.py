@@ -28,17 +28,21 @@ def test_contamination_matches_brute_force(spark, documents, block_chars):
             a = r.randrange(len(own))
             parts += own[a : a + r.choice([5, 9, 10, 11, 30])]
         rows.append((i, ", ".join(parts)))
-    want = {}
+    want, clean = {}, set()
     for i, text in rows:
-        w, hit, ids = words_of(text), set(), set()
+        w, hit, ids, leaked = words_of(text), set(), set(), False
         for item, t in items:
             v = words_of(t)
             n = min(10, len(v))
-            windows = {tuple(v[a : a + n]) for a in range(len(v) - n + 1)} if n else set()
+            windows, own = {tuple(v[a : a + n]) for a in range(len(v) - n + 1)} if n else set(), set()
             for a in range(len(w) - n + 1):
                 if tuple(w[a : a + n]) in windows:
-                    hit.update(range(a, a + n))
+                    own.update(range(a, a + n))
                     ids.add(str(item))
+            hit |= own
+            leaked |= bool(own) and (n == 10 or 2 * len(own) > len(w))
+        if not leaked:
+            clean.add(i)
         want[i] = (len(w), len(hit), len(ids), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest(), bool(hit))
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     docs = documents(rows)
@@ -46,7 +50,15 @@ def test_contamination_matches_brute_force(spark, documents, block_chars):
     assert {x.doc_id: tuple(x)[1:] for x in got} == want and len(got) == len(rows)
     assert 0 < sum(x[-1] for x in want.values()) < len(rows)
     left = drop_contaminated(docs, benchmark, block_chars=block_chars)
-    assert left.columns == docs.columns and {x.doc_id for x in left.collect()} == {i for i in want if not want[i][-1]}
+    assert left.columns == docs.columns and {x.doc_id for x in left.collect()} == clean
+    assert {i for i in want if not want[i][-1]} < clean < set(want)
+
+
+def test_short_items_leave_clean_documents(spark, documents):
+    benchmark = spark.createDataFrame([(1, "yes"), (2, "New York")], "item_id int, text string")
+    rows = [(1, "yes, I saw New York in the rain and went home"), (2, "Yes!"), (3, "in New York"), (4, "yes yes no yes"), (5, "no"), (6, "yes or New York or no")]
+    assert sorted(x.doc_id for x in drop_contaminated(documents(rows), benchmark).collect()) == [1, 5, 6]
+    assert sum(x.contaminated for x in contamination(documents(rows), benchmark).collect()) == 5
 
 
 def test_nothing_to_match(spark, documents):
