@@ -2,7 +2,8 @@
 
 The vocabularies used here split a text at white space, and between a letter or digit and a
 mark, before they merge bytes. So a text's ids are those of its words one after another, and a
-worker remembers the words it has met. Texts with white space beyond ASCII are encoded whole.
+worker remembers the words it has met. Texts with white space beyond ASCII are encoded whole, and
+so are those that hold the string of an added token such as ``<|endoftext|>``, which gets its own id.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 class Encoder:
     def __init__(self, content: str, fold: bool):
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.fold = fold
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = [LOWER[np.frombuffer(t.encode(), np.uint8)].tobytes() if fold else t.encode() for t in added]
         self.forget()
 
     def forget(self) -> None:
@@ -49,6 +51,17 @@ class Encoder:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
+    def with_added(self, data: np.ndarray, offsets: np.ndarray) -> set[int]:
+        """Texts that may hold the string of an added token."""
+        text, found = data.tobytes(), set()
+        for token in self.added:
+            at = text.find(token)
+            while at >= 0:
+                row = int(np.searchsorted(offsets, at, "right")) - 1
+                found.add(row)
+                at = text.find(token, int(offsets[row + 1]))
+        return found
+
     def learn(self, data: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         text = data.tobytes()
         ids, size = self.ids([text[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())])
@@ -81,7 +94,8 @@ class Encoder:
         after = np.concatenate([[0], np.cumsum(size)])
         ids = self.pool[np.arange(after[-1]) + np.repeat(place[:, 0] - after[:-1], size)]
         borders = after[np.searchsorted(starts, offsets)]
-        whole = {i: t for i, t in enumerate(texts.to_pylist()) if t and OTHER_SPACE.search(t)}
+        added = self.with_added(data, offsets)
+        whole = {i: t for i, t in enumerate(texts.to_pylist()) if t and (i in added or OTHER_SPACE.search(t))}
         parts, own = [], np.diff(borders)
         last = 0
         for i, text in whole.items():

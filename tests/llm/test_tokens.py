@@ -14,16 +14,14 @@ from citygrid.llm.tokens import encoder, vocabulary
 
 # made-up texts with every kind of break: marks, other spaces, endings, combining signs, special tokens
 TEXTS = [
-    None, "", " ", "\n\n a  b\t", "It's the dog's; don't!! stop...now", "x \n y　z   q", "café ́a É. €, 5€,6", "<|endoftext|> <|startoftext|>a",
+    None, "", " ", "\n\n a  b\t", "It's the dog's; don't!! stop...now", "x \n y　z   q", "café ́a É. €, 5€,6", "<|endoftext|> <|startoftext|>a", "a<|endoftext|>b <|ENDOFTEXT|>", "<|endoftext|>",
     "ab1,c_d--e'f 'll ''s", "Σίσυφος ΣΑΣ. İI K", "🙂🙂 🙂, a🙂.", "\x00\x1c a\x1fb\x85c \x0b\x0c", "word " * 3000, "trailing \n", "tab\t\tword \r\n next", "a​ b  c",
 ]
 
 
 @cache
 def library(content):
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_str(content)
 
 
 def plain(content, text, end):
