@@ -81,8 +81,8 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str, size: int = 4 * PI
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Rows of ``keyed`` with ``spans``, the list of (``start``, ``stop``) found for each; null where there is none."""
-    lists = spans.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    """Rows of ``keyed`` with ``spans``, the different (``start``, ``stop``) found for each; null where there is none."""
+    lists = spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return docs.join(lists, KEY, "left")
 
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from citygrid.llm.anchors import Passages, Symbols, as_words
-from citygrid.llm.frames import KEY, keyed, map_texts, span_arrays, table, text_piece, with_spans
+from citygrid.llm.frames import KEY, keyed, map_texts, one_of_each, repeated_keys, span_arrays, table, text_piece, with_spans
 from citygrid.llm.text import Spans, Words, covered
 
 
@@ -58,10 +58,11 @@ def drop_repeated_passages(docs: DataFrame, words: int = 50, minimiser: int = 8,
     without a ``doc_id`` or several rows with one id, which are no smaller than each other.
     """
     rows = keyed(docs)
-    by_document = rows.repartition(*KEY)
+    once = one_of_each(rows, repeated_keys(rows))
+    by_document = once.repartition(*KEY)
     plan = Passages(as_words, words, minimiser, across=True, sort=lambda s, at, ids: in_smaller_document(s, at, ids, words), crowd=crowd)
     return map_texts(
-        with_spans(by_document, plan.find(rows, by_document)), kept_words, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
+        with_spans(by_document if once is rows else rows, plan.find(once, by_document)), kept_words, "doc_id long, n_words long, n_removed long, kept_sha256 string, text string"
     )
 
 

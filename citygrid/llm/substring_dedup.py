@@ -13,9 +13,10 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citygrid.llm.anchors import Passages, Symbols, as_bytes
-from citygrid.llm.frames import KEY, keyed, map_texts, span_arrays, table, text_piece, with_spans
+from citygrid.llm.frames import KEY, keyed, map_texts, one_of_each, repeated_keys, span_arrays, table, text_piece, with_spans
 from citygrid.llm.text import covered, cut, strings
 
 STEP = 8
@@ -163,10 +164,17 @@ def drop_repeated_strings(docs: DataFrame, length: int = 200, anchor: int = 24,
     do rows without a ``doc_id``.
     """
     rows = keyed(docs)
-    by_document = rows.repartition(*KEY)
+    repeated = repeated_keys(rows)
+    once = one_of_each(rows, repeated)
+    by_document = once.repartition(*KEY)
     plan = Passages(as_bytes, length, anchor, across=False, sort=lambda s, at, _: repeated_strings(s, at, length, shallow), crowd=crowd)
+    spans = plan.find(once, by_document)
+    if once is not rows:  # a text that comes again is a repetition from end to end
+        size = F.octet_length("text").cast("long")
+        again = once.join(repeated, KEY, "left_semi").where(size >= length)
+        spans = spans.unionByName(again.select(*KEY, F.lit(0).cast("long").alias("start"), size.alias("stop")))
     return map_texts(
-        with_spans(by_document, plan.find(rows, by_document)),
+        with_spans(by_document if once is rows else rows, spans),
         kept_bytes,
         "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
     )

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from citygrid.llm.exact_dedup import EXACT_COPIES_SQL, exact_copies, exact_groups
-from citygrid.llm.line_dedup import drop_repeated_lines
+from citygrid.llm.frames import keyed
+from citygrid.llm.line_dedup import drop_repeated_lines, repeated_lines
 from citygrid.llm.passage_dedup import drop_repeated_passages
 from citygrid.llm.substring_dedup import drop_repeated_strings, suffix_order
 
@@ -63,6 +64,18 @@ def test_repeated_strings_match_brute_force(documents, crowd):
     assert len(got) == len(rows) and sum(x[1] for x in want.values()) > 100
 
 
+def test_spans_of_repeated_rows_are_found_once(documents):
+    # a made-up document that was sent 300 times, which also holds an earlier one
+    early = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, early), (3, "short"), (3, "short")] + [(2, f"{early} and more")] * 300
+    docs = documents(rows)
+    found = repeated_lines(keyed(documents([(i, t.replace(" ", "\n")) for i, t in rows])), 3).where("doc_id = 2").collect()
+    assert len(found) == 300 and {len(r.spans) for r in found} == {58}
+    strings, passages = drop_repeated_strings(docs).collect(), drop_repeated_passages(docs).collect()
+    assert Counter((r.doc_id, r.n_bytes - r.n_removed, r.n_spans) for r in strings) == {(1, 0, 1): 1, (2, 0, 1): 300, (3, 5, 0): 2}
+    assert Counter((r.doc_id, r.text) for r in passages) == {(1, early): 1, (2, "and more"): 300, (3, "short"): 2}
+
+
 @pytest.mark.parametrize("shallow", [8, 16, 32])
 def test_suffixes_are_ordered(shallow):
     r = np.random.default_rng(3)
