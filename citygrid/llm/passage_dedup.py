@@ -34,14 +34,8 @@ def kept_words(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = text_piece(batch)
     words = Words(data, offsets)
     gone = covered(len(words.starts), *span_arrays(batch.column("spans"), words.first[:-1]))
-    a, size = words.starts[~gone], (words.ends - words.starts)[~gone] + 1
-    ends = np.cumsum(size)
-    text = np.append(data, np.uint8(0x20))[np.arange(ends[-1] if len(ends) else 0) + np.repeat(a - (ends - size), size)]
-    text[ends - 1] = 0x20
+    texts = words.without(gone)
     kept = np.concatenate([[0], np.cumsum(~gone)])[words.first]
-    borders = np.concatenate([[0], ends])[kept]
-    held = text.tobytes()
-    texts = [held[i : max(i, j - 1)] for i, j in zip(borders[:-1].tolist(), borders[1:].tolist())]
     n = np.diff(words.first)
     return pa.RecordBatch.from_arrays(
         [batch.column("doc_id"), pa.array(n), pa.array(n - np.diff(kept)), pa.array([hashlib.sha256(t).hexdigest() for t in texts]), pa.array(texts, pa.binary()).cast(pa.string())],

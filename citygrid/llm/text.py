@@ -7,6 +7,8 @@ windows of a text cost one pass. Powers are kept for the longest text seen by th
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,8 @@ NOT_ALNUM = np.array([b < 0x80 and not (0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A)
 LOWER = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], np.uint8)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**64, (2, 256), np.uint64)
 HASHED_BYTES = 1 << 17
+#: Long words of few different letters can share a polynomial modulo 2**64, so beyond this size a digest is used.
+LONG_WORD = 256
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -76,6 +80,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
         a, b = starts[i], ends[j - 1]
         found[i:j] = Spans(BYTE_VALUES[seed][data[a:b]]).hashes(starts[i:j] - a, ends[i:j] - a)
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        digest = hashlib.blake2b(data[starts[i] : ends[i]], digest_size=8, salt=bytes([seed]))
+        found[i] = int.from_bytes(digest.digest(), "little")
     return found
 
 
@@ -99,6 +106,16 @@ class Words:
     def hashes(self, seed: int = 0) -> np.ndarray:
         return word_hashes(self.data, self.starts, self.ends, seed)
 
+    def without(self, gone: np.ndarray) -> list[bytes]:
+        """Each row's words but for those marked in ``gone``, joined by one space."""
+        a, size = self.starts[~gone], (self.ends - self.starts)[~gone] + 1
+        ends = np.cumsum(size)
+        text = np.append(self.data, np.uint8(0x20))[np.arange(ends[-1] if len(ends) else 0) + np.repeat(a - (ends - size), size)]
+        text[ends - 1] = 0x20
+        borders = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(~gone)])[self.first]]
+        held = text.tobytes()
+        return [held[i : max(i, j - 1)] for i, j in zip(borders[:-1].tolist(), borders[1:].tolist())]
+
 
 def rows_of(first: np.ndarray) -> np.ndarray:
     """The row of every symbol, from where each row begins."""
