@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from citygrid.llm.frames import keyed, map_texts, text_piece
-from citygrid.llm.text import Words, covered
+from citygrid.llm.text import Words, covered, kinds
 
 #: How often a run must say its period, and how many words it must have.
 EXPONENT, SHORTEST = 4, 6
@@ -64,7 +64,7 @@ class Grammar:
                 levels.append(Level(symbols, same.astype(np.int32), head, phrase, begin))
                 second = size if blocks else np.where(size == 2, symbols[np.minimum(begin + 1, n - 1)] + 1, 0)
                 names = symbols[begin].astype(np.int64) * (int(second.max()) + 1) + second
-                symbols = np.unique(names, return_inverse=True)[1].astype(np.int32)
+                symbols = kinds(names)[1]
             elif not blocks:
                 idle += 1
             blocks = not blocks
@@ -142,8 +142,8 @@ def find_runs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     if not n:
         return runs
     # a symbol of its own stands before each text and after the last
-    kinds, known = np.unique(words, return_inverse=True)
-    line = np.insert(known, first, len(kinds) + np.arange(texts + 1)).astype(np.int32)
+    different, known = kinds(words)
+    line = np.insert(known, first, len(different) + np.arange(texts + 1)).astype(np.int32)
     ahead, last = None, len(line) - 1
     for at, period in candidates(line, int(np.diff(first).max())):
         if ahead is None:

@@ -43,6 +43,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def kinds(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in the order in which they first appear, and each value's number among them."""
+    coded = pa.array(values).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 class Spans:
     """Hashes of any span of a sequence of 64-bit symbol values."""
 

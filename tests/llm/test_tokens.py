@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from citygrid.llm.packing import pack, plan_sequences
 from citygrid.llm.token_files import KeyIndex, find_documents, token_summary, write_tokens
-from citygrid.llm.tokens import encoder, vocabulary
+from citygrid.llm.tokens import Encoder, vocabulary
 
 # made-up texts with every kind of break: marks, other spaces, endings, combining signs, special tokens
 TEXTS = [
@@ -34,7 +34,7 @@ def test_ids_equal_the_library_on_whole_texts(data_root, name, fold):
 
     content = vocabulary(name)
     texts = TEXTS + pq.read_table(os.path.join(data_root, "sf0.001", "documents.parquet"))["text"].to_pylist()
-    ids, first = encoder(content, fold).encode(pa.array(texts, pa.string()), 2)
+    ids, first = Encoder(content, fold).encode(pa.array(texts, pa.string()), 2)
     for i, text in enumerate(texts):
         assert ids[first[i] : first[i + 1]].tolist() == plain(content, text, 2), repr(text)[:80]
 
