@@ -17,6 +17,8 @@ from citygrid.llm.frames import keyed, map_texts, pieces, table
 from citygrid.llm.text import BYTE_VALUES, LOWER, Spans, Words, text_bytes, window_starts
 
 BUCKETS = 1 << 17
+#: Bytes of text whose features are held at once; they take many times the memory of their text.
+SLICE_BYTES = 1 << 17
 #: Stands for a word pair that says one word twice, whatever the word.
 TWICE = 1
 
@@ -101,7 +103,7 @@ def quality_score(text: Column, model: np.ndarray) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [scores(p.column(0)) for p in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])])]
+        parts = [scores(p.column(0)) for p in pieces([pa.RecordBatch.from_arrays([texts], names=["text"])], size=SLICE_BYTES)]
         return pa.array(np.concatenate(parts) if parts else np.zeros(0))
 
     return score(text)
