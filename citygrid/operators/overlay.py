@@ -19,15 +19,12 @@ made of pieces of these edges:
    pieces shared in the same direction (taken once, from p).
 
 Areas then follow from Green's theorem as sums over surviving pieces, so no
-polygon is ever assembled for a measurement. Only the optional output geometry
-stitches pieces into rings, per group.
+polygon is ever assembled for a measurement. ``outline`` joins the pieces into
+rings where the region itself is wanted.
 """
 
 from __future__ import annotations
 
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
@@ -36,10 +33,6 @@ from citygrid.functions.polygon import ring_stats
 from citygrid.operators import grid
 from citygrid.session import checkpoint_df
 
-# The per-group stitching runs in Python workers; ship this module's code with
-# the function so workers need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Perpendicular distance, in coordinate units, under which two edges are collinear.
 COLLINEAR_TOLERANCE = 1e-11
 
@@ -233,65 +226,3 @@ def piece_measures(pieces: DataFrame, group: str = "group") -> DataFrame:
     cross = F.col("x1") * F.col("y2") - F.col("x2") * F.col("y1")
     length = F.sqrt(F.pow(F.col("x2") - F.col("x1"), 2) + F.pow(F.col("y2") - F.col("y1"), 2))
     return pieces.groupBy(group).agg((F.sum(cross) / 2.0).alias("area"), F.sum(length).alias("perimeter"))
-
-
-def _stitch(pdf):
-    """Chain one group's pieces into closed rings and write them as a GeoJSON geometry."""
-    import json
-
-    import pandas as pd
-
-    starts: dict = {}
-    for r in pdf.itertuples(index=False):
-        starts.setdefault((r.x1, r.y1), []).append((r.x2, r.y2))
-    rings = []
-    while starts:
-        first = next(iter(starts))
-        ring = [first]
-        cur = first
-        while True:
-            nxt_list = starts.get(cur)
-            if not nxt_list:
-                break
-            nxt = nxt_list.pop()
-            if not nxt_list:
-                del starts[cur]
-            ring.append(nxt)
-            cur = nxt
-            if cur == first:
-                break
-        if len(ring) >= 4 and ring[0] == ring[-1]:
-            rings.append(ring)
-
-    def signed(r):
-        return sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(r, r[1:])) / 2.0
-
-    def inside(pt, r):
-        x, y, c = pt[0], pt[1], False
-        for (x1, y1), (x2, y2) in zip(r, r[1:]):
-            if (y1 > y) != (y2 > y) and x < x1 + (y - y1) * (x2 - x1) / (y2 - y1):
-                c = not c
-        return c
-
-    outers = [r for r in rings if signed(r) > 0]
-    holes = [r for r in rings if signed(r) <= 0]
-    polys = [[o] for o in outers]
-    for h in holes:
-        for p in polys:
-            if inside(h[0], p[0]) or inside(((h[0][0] + h[1][0]) / 2, (h[0][1] + h[1][1]) / 2), p[0]):
-                p.append(h)
-                break
-    coords = [[[list(v) for v in ring] for ring in p] for p in polys]
-    geom = {"type": "Polygon", "coordinates": coords[0]} if len(coords) == 1 else {"type": "MultiPolygon", "coordinates": coords}
-    return pd.DataFrame({"group": [pdf["group"].iloc[0]], "geometry": [json.dumps(geom)]})
-
-
-def stitch_geometry(pieces: DataFrame) -> DataFrame:
-    """(group, geometry): one GeoJSON Polygon or MultiPolygon per group.
-
-    Stitching needs the pieces of one group together, so this runs per group
-    with pandas; groups are regions of a zone layer, bounded by the layer size.
-    """
-    p = pieces.select(F.col("group").cast("string").alias("group"), "x1", "y1", "x2", "y2")
-    return p.groupBy("group").applyInPandas(_stitch, "group string, geometry string")
-

@@ -2,64 +2,23 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.functions.polygon import close_ring, convex_hull, ring_stats
+from citygrid.functions.polygon import close_ring, convex_hull
 from citygrid.operators import overlay
+from citygrid.operators.buffer import buffered
+from citygrid.operators.outline import outlines
 from citygrid.plans.catalog import CityData
 from citygrid.session import checkpoint_df
 from citygrid.sources.zones import property_text
 
 BUFFER_DISTANCE = 0.01
-# Chords per quarter circle when rounding corners.
-QUAD_SEGMENTS = 16
+# Side, in degrees, of the squares whose boundary pieces are joined by themselves.
+OUTLINE_TILE = 0.02
 NULL_GROUP = "\u0000"
 
 
-def _ring_geojson(ring: Column) -> Column:
-    closed = close_ring(ring)
-    coords = F.array(F.transform(closed, lambda p: F.array(p["x"], p["y"])))
-    return F.to_json(F.struct(F.lit("Polygon").alias("type"), coords.alias("coordinates")))
-
-
-def buffered_convex(hull: Column, d: float, quad_segments: int = QUAD_SEGMENTS) -> Column:
-    """A convex ring (counter-clockwise) grown by d, corners rounded with chords.
-
-    Each corner sweeps from the outward normal of the incoming edge to that of
-    the outgoing edge in at most pi / (2 * quad_segments) steps, so a square's
-    corner gets quad_segments chords.
-    """
-    n = F.size(hull)
-    step = math.pi / 2 / quad_segments
-    two_pi = 2 * math.pi
-
-    def corner(p, i):
-        prev = F.get(hull, (i - 1 + n) % n)
-        nxt = F.get(hull, (i + 1) % n)
-        a0 = F.atan2(p["y"] - prev["y"], p["x"] - prev["x"]) - math.pi / 2
-        a1 = F.atan2(nxt["y"] - p["y"], nxt["x"] - p["x"]) - math.pi / 2
-        turn = (a1 - a0) - F.floor((a1 - a0) / two_pi) * two_pi
-        k = F.greatest(F.lit(1), F.ceil(turn / step - 1e-9).cast("int"))
-        return F.transform(
-            F.sequence(F.lit(0), k),
-            lambda j: F.struct(
-                (p["x"] + d * F.cos(a0 + j * turn / k)).alias("x"),
-                (p["y"] + d * F.sin(a0 + j * turn / k)).alias("y"),
-            ),
-        )
-
-    return F.flatten(F.transform(hull, corner))
-
-
-def _hull_polys(z: DataFrame) -> DataFrame:
-    """(feature_idx, part, hull) for every part of every feature."""
-    parts = z.select("feature_idx", F.posexplode("geom").alias("part", "rings"))
-    return parts.select("feature_idx", "part", convex_hull(F.get(F.col("rings"), 0)).alias("hull"))
-
-
 def dissolve_zones(spark: SparkSession, root: str) -> DataFrame:
     """Union of the convex hulls of each county's blocks: area, boundary length and outline."""
     z = CityData(spark, root).zones("blocks").where(F.col("geom").isNotNull())
@@ -69,7 +28,7 @@ def dissolve_zones(spark: SparkSession, root: str) -> DataFrame:
     polys = hulls.where(F.size("hull") >= 3).select("group", "pid", F.array(F.array(close_ring(F.col("hull")))).alias("geom"))
     pieces = checkpoint_df(overlay.union_pieces(polys))
     m = overlay.piece_measures(pieces)
-    g = overlay.stitch_geometry(pieces)
+    g = outlines(pieces, OUTLINE_TILE)
     out = m.join(g, "group", "left")
     return out.select(
         F.when(F.col("group") != NULL_GROUP, F.col("group")).alias("countyfp"), "area", "perimeter", "geometry"
@@ -77,31 +36,12 @@ def dissolve_zones(spark: SparkSession, root: str) -> DataFrame:
 
 
 def buffer_zones(spark: SparkSession, root: str, distance: float = BUFFER_DISTANCE) -> DataFrame:
-    """Every block grown by a fixed distance with rounded corners, with the grown area.
-
-    Each part is grown from its convex hull, which for blocks far smaller than
-    the distance differs from growing the part itself only near deep notches;
-    parts of one feature are then united with the overlay.
-    """
+    """Every block grown by a fixed distance with rounded corners, with the exact grown area."""
     z = CityData(spark, root).zones("blocks").where(F.col("geom").isNotNull())
-    parts = _hull_polys(z).select("feature_idx", "part", buffered_convex(F.col("hull"), distance).alias("ring"))
-    parts = checkpoint_df(parts)
-    counts = parts.groupBy("feature_idx").agg(F.count(F.lit(1)).alias("n_parts"))
-    parts = parts.join(counts, "feature_idx")
-    single = parts.where(F.col("n_parts") == 1).select(
-        "feature_idx", F.abs(ring_stats(F.col("ring"))["a"]).alias("area"), _ring_geojson(F.col("ring")).alias("geometry")
-    )
-    multi = parts.where(F.col("n_parts") > 1).select(
-        F.col("feature_idx").cast("string").alias("group"),
-        F.shiftleft(F.col("feature_idx"), 24).bitwiseOR(F.col("part").cast("bigint")).alias("pid"),
-        F.array(F.array(close_ring(F.col("ring")))).alias("geom"),
-    )
-    pieces = checkpoint_df(overlay.union_pieces(multi))
-    mm = overlay.piece_measures(pieces).join(overlay.stitch_geometry(pieces), "group", "left")
-    multi_out = mm.select(F.col("group").cast("bigint").alias("feature_idx"), "area", "geometry")
-    grown = single.unionByName(multi_out)
+    grown = buffered(z.select(F.col("feature_idx").cast("string").alias("group"), "geom"), distance)
     ids = z.select("feature_idx", F.col("zone_id").alias("block_id"))
-    return grown.join(ids, "feature_idx").select("feature_idx", "block_id", "area", "geometry")
+    grown = grown.select(F.col("group").cast("bigint").alias("feature_idx"), "area", "geometry")
+    return ids.join(grown, "feature_idx").select("feature_idx", "block_id", "area", "geometry")
 
 
 def overlapping_blocks(spark: SparkSession, root: str) -> DataFrame:
