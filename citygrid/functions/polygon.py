@@ -134,6 +134,37 @@ def _chain(points) -> Column:
     return F.aggregate(points, empty, push)
 
 
+def _bound(value, body) -> Column:
+    """``body`` of ``value``, which is evaluated once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+#: From this many points on, those inside the extreme points of eight directions are dropped before a hull is built.
+MANY_POINTS = 24
+
+
+def _outer_points(points) -> Column:
+    """Without the points strictly inside the octagon of the extreme points; none of them is a corner of the hull."""
+    directions = [(0, -1), (1, -1), (1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1)]
+
+    def extreme(dx, dy):
+        return F.array_max(F.transform(points, lambda p: F.struct((dx * p["x"] + dy * p["y"]).alias("reach"), p["x"].alias("x"), p["y"].alias("y"))))
+
+    def kept(corners):
+        pairs = [(F.get(corners, F.lit(i)), F.get(corners, F.lit((i + 1) % 8))) for i in range(8)]
+
+        def outside(p):
+            held = F.lit(False)
+            for a, b in pairs:
+                same = (a["x"] == b["x"]) & (a["y"] == b["y"])
+                held = held | (~same & (cross(a, b, p) <= 0))
+            return held
+
+        return F.filter(points, outside)
+
+    return _bound(F.array(*[extreme(dx, dy) for dx, dy in directions]), kept)
+
+
 def convex_hull(points) -> Column:
     """Convex hull of an array of struct<x, y>.
 
@@ -141,11 +172,13 @@ def convex_hull(points) -> Column:
     not repeated and collinear vertices are dropped. One or two distinct points
     come back as they are.
     """
-    pts = F.array_sort(F.array_distinct(_c(points)))
-    lower = _chain(pts)
-    upper = _chain(F.reverse(pts))
-    hull = F.concat(F.slice(lower, 1, F.size(lower) - 1), F.slice(upper, 1, F.size(upper) - 1))
-    return F.when(F.size(pts) <= 2, pts).otherwise(hull)
+
+    def around(pts):
+        ends = lambda lower: _bound(_chain(F.reverse(pts)), lambda upper: F.concat(F.slice(lower, 1, F.size(lower) - 1), F.slice(upper, 1, F.size(upper) - 1)))
+        return F.when(F.size(pts) <= 2, pts).otherwise(_bound(_chain(pts), ends))
+
+    few = lambda pts: F.when(F.size(pts) < MANY_POINTS, pts).otherwise(_outer_points(pts))
+    return _bound(_bound(F.array_sort(F.array_distinct(_c(points))), few), around)
 
 
 def close_ring(ring) -> Column:

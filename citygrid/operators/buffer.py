@@ -87,9 +87,12 @@ def hidden_on_arc(pairs: DataFrame, d: float) -> DataFrame:
     first = F.when(side >= 0, begin).otherwise(-begin - size)
     pairs = fence(pairs.where(F.abs(side) < 2 * d).select(
         "id", "length", "from", F.abs(side).alias("across"), F.greatest(first, -reach).alias("low"), F.least(first + size, reach).alias("high"),
-        F.when(side >= 0, F.atan2(-vx, vy)).otherwise(F.atan2(vx, -vy)).alias("facing"),
-    )).where("low < high")
+        F.when(side >= 0, F.atan2(-vx, vy)).otherwise(F.atan2(vx, -vy)).alias("facing"), "size",
+    ))
     corner_size = 1e-9 * d
+    # an edge without length is a lone point, which hides what others have around them but not its own circle
+    elsewhere = across + F.abs(low) > corner_size
+    pairs = pairs.where((low < high) | ((size == 0) & (low == high) & elsewhere))
 
     def end(s, at_corner):
         """The direction of an edge's end, seen from the centre, and how far to both sides it hides the circle."""
@@ -128,10 +131,8 @@ def buffered(polys: DataFrame, d: float, quad_segments: int = 16) -> DataFrame:
     units = c.groupBy("group").agg(F.greatest(F.lit(2.0 * d), F.avg("size")).alias("unit"))
     c = c.join(units, "group")
     n = F.greatest(F.ceil(F.col("size") / F.col("unit")), F.lit(1)).cast("int")
-    long = c.where("size > 0").select(
-        "group", "o", "unit", "a", (F.col("size") / n).alias("size"), ((F.col("b.x") - F.col("a.x")) / F.col("size")).alias("vx"),
-        ((F.col("b.y") - F.col("a.y")) / F.col("size")).alias("vy"), F.explode(F.sequence(F.lit(0), n - 1)).alias("k"),
-    )
+    ahead = lambda side: F.coalesce(F.try_divide(F.col(f"b.{side}") - F.col(f"a.{side}"), F.col("size")), F.lit(float(side == "x")))  # a lone point looks right
+    long = c.select("group", "o", "unit", "a", (F.col("size") / n).alias("size"), ahead("x").alias("vx"), ahead("y").alias("vy"), F.explode(F.sequence(F.lit(0), n - 1)).alias("k"))
     walls = long.select(
         "group", "o", "unit", "size", "vx", "vy",
         (F.col("a.x") + F.col("k") * F.col("size") * F.col("vx")).alias("x1"), (F.col("a.y") + F.col("k") * F.col("size") * F.col("vy")).alias("y1"),
@@ -147,7 +148,7 @@ def buffered(polys: DataFrame, d: float, quad_segments: int = 16) -> DataFrame:
     def in_cell(df, x, y):
         return df.withColumn("cx", F.floor(x / (2 * F.col("unit")))).withColumn("cy", F.floor(y / (2 * F.col("unit"))))
 
-    lines = walls.select(
+    lines = walls.where("size > 0").select(
         "group", "o", "unit", F.col("size").alias("length"), F.col("vx").alias("ux"), F.col("vy").alias("uy"),
         (F.col("x1") + d * F.col("vy")).alias("mx"), (F.col("y1") - d * F.col("vx")).alias("my"),
     )

@@ -48,9 +48,14 @@ def read_geojson_file(spark: SparkSession, path: str) -> DataFrame:
     """A whole FeatureCollection file as rows of (feature_idx, feature), in file order.
 
     The file is one JSON document, read by one task; the features are spread
-    over the cluster right after, since the rest of the work is per feature.
+    over the cluster right after, since the rest of the work is per feature. A
+    comma after the last feature is accepted. A file without a list of features
+    stops the job.
     """
-    doc = spark.read.option("multiLine", True).schema("features ARRAY<STRING>").json(path)
+    text = F.regexp_replace("value", r",\s*(\]\s*\}\s*)$", "$1")
+    features = F.from_json(text, "features ARRAY<STRING>")["features"]
+    refused = F.raise_error(F.concat(F.lit("no list of features in "), F.input_file_name()))
+    doc = spark.read.text(path, wholetext=True).select(F.coalesce(features, refused.cast("array<string>")).alias("features"))
     return (
         doc.select(F.posexplode("features").alias("feature_idx", "feature"))
         .select(F.col("feature_idx").cast("bigint"), "feature")

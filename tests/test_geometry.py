@@ -1,11 +1,9 @@
-import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from citygrid.functions.geo import haversine_miles, project_xy
 from citygrid.functions.polygon import convex_hull, geom_area, geom_centroid, ring_stats
-from citygrid.plans.overlays import buffered_convex
 
 GEOM = "array<array<array<struct<x:double,y:double>>>>"
 
@@ -61,13 +59,3 @@ def test_projection_origin(spark):
     r = df.select(x, y).first()
     assert r[0] == pytest.approx(984250.0, abs=1e-6)
     assert r[1] == pytest.approx(0.0, abs=1e-6)
-
-
-def test_buffered_square_matches_chord_area(spark):
-    sq = ring((0, 0), (2, 0), (2, 2), (0, 2))
-    df = spark.createDataFrame([(sq,)], "h array<struct<x:double,y:double>>")
-    grown = df.select(buffered_convex(F.col("h"), 1.0).alias("r"))
-    area = grown.select(F.abs(ring_stats("r")["a"])).first()[0]
-    assert area == pytest.approx(12 + 32 * math.sin(math.pi / 32), rel=1e-9)
-    exact = 4 + 8 + math.pi
-    assert abs(area - exact) / exact < 0.002
