@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citygrid.operators import grid
-from citygrid.sources.bike import read_bike_table
-from citygrid.sources.stations import read_station_table
-from citygrid.sources.taxi import read_taxi_table
-from citygrid.sources.zones import read_feature_rows, zone_table
+from citygrid.sources.bike import read_bike_csv, read_bike_table
+from citygrid.sources.stations import read_station_csv, read_station_table
+from citygrid.sources.taxi import read_taxi_csv, read_taxi_table
+from citygrid.sources.zones import read_feature_rows, read_geojson_file, zone_table
 
 LAYER_TABLES = {
     "blocks": "block_features",
@@ -40,6 +40,10 @@ class CityData:
     def _key(self, *parts):
         return (self.spark.sparkContext.applicationId, os.path.abspath(self.root), *parts)
 
+    def layer_features(self, layer: str) -> DataFrame:
+        """Rows (feature_idx, feature) of one zone layer."""
+        return read_feature_rows(self.spark, self.path(LAYER_TABLES[layer]))
+
     def taxi(self) -> DataFrame:
         return read_taxi_table(self.spark, self.path("taxi_trips"))
 
@@ -54,7 +58,7 @@ class CityData:
         key = self._key("zones", layer)
         if key not in _cache:
             # Spread the features before parsing: a layer file is often one split.
-            rows = read_feature_rows(self.spark, self.path(LAYER_TABLES[layer])).repartition(16, "feature_idx")
+            rows = self.layer_features(layer).repartition(16, "feature_idx")
             z = zone_table(rows, layer).persist()
             _cache[key] = z
         return _cache[key]
@@ -110,3 +114,29 @@ class CityData:
 
     def neighborhood_index(self) -> grid.ZoneIndex:
         return self.region_index("neighborhoods")
+
+
+class ExportFiles(CityData):
+    """The same data as published: monthly CSV files, a station CSV file and one GeoJSON file for each zone layer.
+
+    Name only the files that a job needs. ``layers`` maps blocks, boroughs and neighborhoods to files.
+    """
+
+    def __init__(self, spark: SparkSession, taxi: list[str] = (), bike: list[str] = (), stations: str = "", layers: dict[str, str] | None = None):
+        super().__init__(spark, "")
+        self.taxi_files, self.bike_files, self.station_file, self.layer_files = list(taxi), list(bike), stations, dict(layers or {})
+
+    def _key(self, *parts):
+        return (self.spark.sparkContext.applicationId, tuple(sorted(self.layer_files.items())), *parts)
+
+    def taxi(self) -> DataFrame:
+        return read_taxi_csv(self.spark, self.taxi_files)
+
+    def bike(self) -> DataFrame:
+        return read_bike_csv(self.spark, self.bike_files)
+
+    def stations(self) -> DataFrame:
+        return read_station_csv(self.spark, self.station_file)
+
+    def layer_features(self, layer: str) -> DataFrame:
+        return read_geojson_file(self.spark, self.layer_files[layer])

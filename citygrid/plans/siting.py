@@ -19,7 +19,7 @@ from citygrid.operators import grid
 from citygrid.operators.locate import attach_by_id
 from citygrid.operators.ranking import number_rows, ranked_counts
 from citygrid.operators.setops import remove_bag, remove_set
-from citygrid.plans.catalog import CityData
+from citygrid.plans.catalog import CityData, ExportFiles
 from citygrid.plans.hotspots import (
     CANDIDATE_PERIODS,
     TOP_BLOCKS,
@@ -130,6 +130,15 @@ def candidate_sites(spark: SparkSession, root: str) -> DataFrame:
     return candidate_sites_df(CityData(spark, root), "bag")
 
 
+def candidate_sites_from_exports(files: ExportFiles, out: str | None = None) -> DataFrame:
+    """The candidate map from published files alone; written as one FeatureCollection when ``out`` is given."""
+    sites = candidate_sites_df(files)
+    if out:
+        sites = checkpoint_df(sites)
+        write_feature_collection(sites, out)
+    return sites
+
+
 def candidate_sites_set_mode(spark: SparkSession, root: str) -> DataFrame:
     """The candidate map where any station in a block removes every pooled row of that block."""
     return candidate_sites_df(CityData(spark, root), "set")

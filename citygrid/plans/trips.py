@@ -31,6 +31,19 @@ def ingest_bike_trips(spark: SparkSession, root: str) -> DataFrame:
     return bike_src.typed_bike_trips(CityData(spark, root).bike())
 
 
+def ingest_bike_exports(spark: SparkSession, files: list[str], out: str) -> DataFrame:
+    """Write monthly bike CSV files as one typed table by ``period`` and read it back.
+
+    The month comes from the file's name, as in ``2014-08 - trip data.csv`` or ``201409-tripdata.csv``.
+    A rerun replaces the months it reads and leaves others alone.
+    """
+    typed = bike_src.typed_bike_trips(bike_src.read_bike_csv(spark, files))
+    names = {c: F.nullif(F.col(c), F.lit("")) for c in ("start_station_name", "end_station_name")}
+    typed = typed.withColumns(names)
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(out)
+    return spark.read.schema(typed.schema).parquet(out).select(*typed.columns)
+
+
 def merge_monthly_bike_files(spark: SparkSession, root: str) -> DataFrame:
     """The monthly bike files as one table: header lines dropped, fields kept as text."""
     return bike_src.merged_monthly(CityData(spark, root).bike())

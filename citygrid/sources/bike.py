@@ -49,8 +49,11 @@ def read_bike_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_bike_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Bike export CSV files, quoted or plain, as text; a comma inside quotes is part of its field."""
-    raw = spark.read.schema(TEXT_SCHEMA).option("header", False).option("escape", '"').csv(paths)
+    """Bike export CSV files, quoted or plain, as text; commas and line breaks inside quotes are part of their field.
+
+    For that, each file is read by one task.
+    """
+    raw = spark.read.schema(TEXT_SCHEMA).options(header=False, escape='"', multiLine=True).csv(paths)
     return raw.select(*BIKE_FIELDS, F.col("_metadata.file_name").alias("source_file"))
 
 

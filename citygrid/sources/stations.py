@@ -41,7 +41,7 @@ def read_station_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_station_csv(spark: SparkSession, path: str) -> DataFrame:
     """Station CSV with a header line; fields are taken by position."""
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.options(header=True, escape='"', multiLine=True).csv(path)
     return station_text(raw)
 
 

@@ -63,8 +63,8 @@ def read_taxi_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_taxi_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Taxi export CSV files under a text schema; source_file is the file name."""
-    raw = spark.read.schema(TEXT_SCHEMA).option("header", False).option("mode", "PERMISSIVE").csv(paths)
+    """Taxi export CSV files under a text schema; source_file is the file name. Quoted fields may hold commas and line breaks."""
+    raw = spark.read.schema(TEXT_SCHEMA).options(header=False, mode="PERMISSIVE", escape='"', multiLine=True).csv(paths)
     return raw.select(*TAXI_FIELDS, F.col("_metadata.file_name").alias("source_file"))
 
 
