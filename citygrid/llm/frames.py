@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +39,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_kept: dict[tuple, tuple[int | None, object]] = {}
+
+
+def this_task() -> int | None:
+    task = TaskContext.get()
+    return task.taskAttemptId() if task else None
+
+
+def kept(key: tuple, make: Callable[[], object]) -> object:
+    """What ``make`` returns, once for all tasks of a worker that ask for ``key`` one after another. Ask before reading ``pieces``."""
+    found = _kept[key][1] if key in _kept else make()
+    _kept[key] = this_task(), found
+    return found
+
+
 def give_back() -> None:
-    """Return memory to the system that earlier work of this process has freed. Workers outlive tasks, and the C library keeps it."""
+    """Drop what only earlier tasks asked to keep, and return freed memory to the system. Workers outlive tasks, and the C library keeps it."""
+    for key in [k for k, (task, _) in _kept.items() if task != this_task()]:
+        del _kept[key]
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
     if trim:

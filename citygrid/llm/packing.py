@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citygrid.llm.frames import keyed, pieces, stored, table
+from citygrid.llm.frames import kept, keyed, pieces, stored, table
 from citygrid.llm.tokens import Encoder, vocabulary
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, nth long"
@@ -138,7 +138,8 @@ def plan_sequences(counts: np.ndarray, capacity: int, groups: int = 48) -> Plan:
 
 
 def cut_pieces(batches: Iterator[pa.RecordBatch], content: str, fold: bool, end: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode, seen, task = Encoder(content, fold), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+    encode = kept(("words", content, fold), lambda: Encoder(content, fold))
+    seen, task = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
     for batch in pieces(batches):
         tokens, first = encode.encode(batch.column("text"), end)
         count = -(-np.diff(first) // capacity)

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citygrid.llm.frames import keyed, pieces, table
+from citygrid.llm.frames import kept, keyed, pieces, table
 from citygrid.llm.text import mix
 from citygrid.llm.tokens import Encoder, vocabulary
 from citygrid.session import scratch_path
@@ -84,7 +84,7 @@ class KeyIndex:
 
 def blocks_of(batches: Iterator[pa.RecordBatch], content: str, end: int) -> Iterator[pa.RecordBatch]:
     """The blocks of one shard, whose documents come in order."""
-    encode = Encoder(content)
+    encode = kept(("words", content), lambda: Encoder(content))
     width = 2 if max(encode.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else 4
     shard, number, before = TaskContext.get().partitionId(), 0, 0
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []

@@ -40,7 +40,7 @@ def model_file(name: str, folder: str | None = None) -> bytes:
 
 
 class Encoder:
-    """The words a task has met, and their ids. Make one for each task: workers outlive tasks, and would keep it.
+    """The words met so far, and their ids.
 
     ``fold``: the vocabulary ignores case. ``plain``: the strings of added tokens are plain text.
     """
