@@ -32,10 +32,10 @@ def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"), *more)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the shared checkpoint folder and read it from there."""
+def stored(df: DataFrame, name: str, *by: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder, apart for each value of ``by``, and read it from there."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

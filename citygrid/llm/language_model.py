@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from citygrid.llm.frames import keyed, map_texts, pieces, stored, table, text_piece, whole_groups
 from citygrid.llm.recurrent import Recurrent
-from citygrid.llm.text import LOWER, Words
+from citygrid.llm.text import LOWER, Words, kinds
 
 END = np.uint64(0x0E4D0E4D0E4D0E4D)
 SHARD_DOCS = 2_000
 #: Documents that one copy of the weights learns from, one after another, and how often copies are averaged.
-CLASS_DOCS = 4_000
+CLASS_DOCS = 16_000
 ROUNDS = 8
 #: Weights that are averaged together.
 SLICE = 1 << 14
@@ -48,12 +48,13 @@ def shard_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "shard"):
         tokens, first = tokens_of(batch)
         learn = np.repeat(~batch.column("held_out").to_numpy(zero_copy_only=False), np.diff(first))
-        shard = np.repeat(batch.column("shard").to_numpy(), np.diff(first))
-        order = np.lexsort((tokens, shard))
-        tokens, shard, learn = tokens[order], shard[order], learn[order]
-        head = np.flatnonzero(np.concatenate([[True], (tokens[1:] != tokens[:-1]) | (shard[1:] != shard[:-1])])[: len(tokens)])
-        count = np.add.reduceat(learn.astype(np.int64), head) if len(head) else head
-        yield pa.RecordBatch.from_arrays([pa.array(shard[head]), pa.array(tokens[head].view(np.int64)), pa.array(count)], names=["shard", "word", "n"])
+        shard = batch.column("shard").to_numpy()
+        cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
+        for i, j in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            own = slice(first[i], first[j])
+            word, at = kinds(tokens[own].view(np.int64))
+            count = np.bincount(at, learn[own], len(word)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(word), shard[i])), pa.array(word), pa.array(count)], names=["shard", "word", "n"])
 
 
 def tenth() -> Column:
@@ -79,9 +80,12 @@ def learned(texts: DataFrame, known: np.ndarray, classes: int, rounds: int) -> R
 
     def as_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens, first = tokens_of(batch)
-        ids = vocabulary_ids(tokens, known).astype(small)
+        words, at = kinds(tokens)
+        ids = vocabulary_ids(words, known).astype(small)[at]
         held = pa.array([ids[i:j].tobytes() for i, j in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())
-        return pa.RecordBatch.from_arrays([batch.column("class"), batch.column("rank"), held], names=["class", "rank", "ids"])
+        return pa.RecordBatch.from_arrays([batch.column("class"), batch.column("rank"), held, batch.column("round")], names=["class", "rank", "ids", "round"])
+
+    ids = stored(map_texts(dealt, as_ids, "class long, rank long, ids binary, round long"), "ids", "round")
 
     for n in range(rounds):
         start = model.p
@@ -108,8 +112,7 @@ def learned(texts: DataFrame, known: np.ndarray, classes: int, rounds: int) -> R
             total = sum(k * np.frombuffer(w, np.float32).astype(np.float64) for k, w in zip(n, parts.column("weights").to_pylist()))
             return pa.table({"slice": parts.column("slice")[:1], "weights": pa.array([(total / n.sum()).astype(np.float32).tobytes()], pa.binary())})
 
-        ids = map_texts(dealt.where(F.col("round") == n), as_ids, "class long, rank long, ids binary")
-        by_class = ids.repartitionById(tasks, (F.col("class") % tasks).cast("int")).sortWithinPartitions("class", "rank")
+        by_class = ids.where(F.col("round") == n).drop("round").repartitionById(tasks, (F.col("class") % tasks).cast("int")).sortWithinPartitions("class", "rank")
         ends = by_class.mapInArrow(learn, "slice long, n long, weights binary")
         found = ends.groupBy("slice").applyInArrow(mean, "slice long, weights binary").toArrow().sort_by("slice")
         if found.num_rows:
@@ -142,9 +145,9 @@ def score_documents(docs: DataFrame, vocabulary: int = 4096) -> DataFrame:
     top = counts.where(F.col("word") != end).orderBy(F.desc("n"), "word").limit(vocabulary - 1).collect()
     known = np.array([end, *(r.word for r in top)], np.int64).view(np.uint64)
     ends = counts.where(F.col("word") == end).first()
-    rare, kinds = total - sum(r.n for r in top) - (ends.n if ends else 0), distinct - len(top) - (1 if ends else 0)
+    rare, kinds_left = total - sum(r.n for r in top) - (ends.n if ends else 0), distinct - len(top) - (1 if ends else 0)
 
-    model = learned(rows.where(~F.col("held_out")), known, classes, ROUNDS if classes > 1 else 1)
+    model = learned(rows.where(~F.col("held_out")), known, classes, ROUNDS)
     model.moments = {}
 
     def scored(key: tuple, documents: pa.Table, found: pa.Table) -> pa.Table:
@@ -154,12 +157,13 @@ def score_documents(docs: DataFrame, vocabulary: int = 4096) -> DataFrame:
         tokens, first = tokens_of(batch)
         found = found.sort_by("word")
         word, n = found.column("word").to_numpy(), found.column("n").to_numpy()
-        order = tokens.view(np.int64)
-        at = np.minimum(np.searchsorted(word, order), max(0, len(word) - 1))
-        count = np.where(word[at] == order, n[at], 0) if len(word) else np.zeros(len(order), np.int64)
-        ids = vocabulary_ids(tokens, known)
-        base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))
-        other = np.where(ids == len(known), np.log10((count + 0.1) / (rare + 0.1 * (kinds + 1))), 0)
+        own, at = kinds(tokens)  # all that follows is worked out once for each different word
+        place = np.minimum(np.searchsorted(word, own.view(np.int64)), max(0, len(word) - 1))
+        count = np.where(word[place] == own.view(np.int64), n[place], 0) if len(word) else np.zeros(len(own), np.int64)
+        ids = vocabulary_ids(own, known)
+        base = np.log10((count + 0.1) / (total + 0.1 * (distinct + 1)))[at]
+        other = np.where(ids == len(known), np.log10((count + 0.1) / (rare + 0.1 * (kinds_left + 1))), 0)[at]
+        ids, count = ids[at], count[at]
         sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[first])
         score = model.score(ids, first) / np.log(10) + sums(other)
         n = len(first) - 1

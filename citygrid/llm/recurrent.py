@@ -13,12 +13,10 @@ PER_CLASS = 64
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
-
-
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
+    """Of each row, in place."""
+    np.exp(np.clip(x, -60, 60, out=x), out=x)
+    x /= x @ np.ones((x.shape[1], 1), x.dtype)
+    return x
 
 
 class Recurrent:
@@ -38,60 +36,70 @@ class Recurrent:
 
     def step(self, words: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after reading one word of each text."""
-        n = self.size
-        h = np.where(words[:, None] == 0, np.float32(0), h)
+        n, inside = self.size, words[:, None] != 0
+        h = h * inside
         x, s = self.p["input"][words], h @ self.p["state"]
-        gates = sigmoid(x[:, : 2 * n] + s[:, : 2 * n])
+        gates = np.tanh((x[:, : 2 * n] + s[:, : 2 * n]) / 2) / 2 + np.float32(0.5)
         z, r = gates[:, :n], gates[:, n:]
         new = np.tanh(x[:, 2 * n :] + r * s[:, 2 * n :])
-        return new + z * (h - new), (words, h, z, r, new, s[:, 2 * n :])
+        return new + z * (h - new), (inside, h, z, r, new, s[:, 2 * n :])
 
     def predict(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """The natural log-probability of each target; with ``grads``, adds to them and returns the states' own."""
-        kind = np.where(target == self.words, self.classes, target // PER_CLASS)
-        p, at = softmax(h @ self.p["class"] + self.p["class_bias"]), np.arange(len(target))
-        score, back = np.log(p[at, kind] + 1e-30), None
+        kind = (target // PER_CLASS).astype(np.min_scalar_type(self.classes))
+        kind[target == self.words] = self.classes
+        order = np.argsort(kind, kind="stable")  # by class, so that each class is one slice
+        h, kind, word, at = h[order], kind[order], target[order] % PER_CLASS, np.arange(len(target))
+        p = softmax(h @ self.p["class"] + self.p["class_bias"])
+        chance, back = p[at, kind], None
         if grads is not None:
             p[at, kind] -= 1
             grads["class"] += h.T @ p
             grads["class_bias"] += p.sum(axis=0)
             back = p @ self.p["class"].T
-        order = np.argsort(kind, kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(self.classes + 1))
-        for c in np.flatnonzero(np.diff(cuts)).tolist():
-            own = order[cuts[c] : cuts[c + 1]]
-            q, word = softmax(h[own] @ self.p["word"][c] + self.p["word_bias"][c]), target[own] % PER_CLASS
-            score[own] += np.log(q[np.arange(len(own)), word] + 1e-30)
+        score = np.log(chance + 1e-30)
+        cuts = np.searchsorted(kind, np.arange(self.classes + 1)).tolist()
+        for c, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
+            if i == j:
+                continue
+            q = softmax(h[i:j] @ self.p["word"][c] + self.p["word_bias"][c])
+            score[i:j] += np.log(q[at[: j - i], word[i:j]] + 1e-30)
             if grads is not None:
-                q[np.arange(len(own)), word] -= 1
-                grads["word"][c] += h[own].T @ q
+                q[at[: j - i], word[i:j]] -= 1
+                grads["word"][c] += h[i:j].T @ q
                 grads["word_bias"][c] += q.sum(axis=0)
-                back[own] += q @ self.p["word"][c].T
-        return score, back
+                back[i:j] += q @ self.p["word"][c].T
+        scores = np.empty_like(score)
+        scores[order] = score
+        if grads is not None:
+            by_class, back = back, np.empty_like(back)
+            back[order] = by_class
+        return scores, back
 
     def learn(self, window: np.ndarray, h: np.ndarray, rate: float) -> np.ndarray:
         """One step of truncated backpropagation over a window of words (time, text); returns the state to go on from."""
-        n, kept, states = self.size, [], []
-        for words in window[:-1]:
+        n, read, kept, states = self.size, window[:-1], [], []
+        for words in read:
             h, held = self.step(words, h)
             kept.append(held)
             states.append(h)
         grads = {k: np.zeros_like(v) for k, v in self.p.items()}
         _, back = self.predict(np.concatenate(states), window[1:].ravel(), grads)
-        back, later, changes = back.reshape(len(states), -1, n), np.zeros_like(h), []
-        for t in range(len(states) - 1, -1, -1):
-            words, before, z, r, new, s = kept[t]
-            d = back[t] + later
-            d_new = d * (1 - z) * (1 - new**2)
-            d_gates = np.concatenate([d * (before - new) * z * (1 - z), d_new * s * r * (1 - r)], axis=1)
-            d_state = np.concatenate([d_gates, d_new * r], axis=1)
-            changes.append(np.concatenate([d_gates, d_new], axis=1))
-            grads["state"] += before.T @ d_state
-            later = np.where(words[:, None] == 0, np.float32(0), d * z + d_state @ self.p["state"].T)
-        read = window[len(states) - 1 :: -1].ravel()
-        order = np.argsort(read, kind="stable")
-        head = np.flatnonzero(np.diff(read[order], prepend=-1))
-        grads["input"][read[order[head]]] = np.add.reduceat(np.concatenate(changes)[order], head)
+        back, later, changes = back.reshape(*read.shape, n), np.zeros_like(h), np.empty((*read.shape, 3 * n), h.dtype)
+        for t in range(len(read) - 1, -1, -1):
+            inside, before, z, r, new, s = kept[t]
+            d, change = back[t] + later, changes[t]
+            d_new = d * (1 - z) * (1 - new * new)
+            change[:, :n] = d * (before - new) * z * (1 - z)
+            change[:, n : 2 * n] = d_new * s * r * (1 - r)
+            change[:, 2 * n :] = d_new * r
+            grads["state"] += before.T @ change
+            later = (d * z + change @ self.p["state"].T) * inside
+            change[:, 2 * n :] = d_new
+        order = np.argsort(read.ravel().astype(np.min_scalar_type(self.words)), kind="stable")
+        found = read.ravel()[order]
+        head = np.flatnonzero(np.diff(found, prepend=-1))
+        grads["input"][found[head]] = np.add.reduceat(changes.reshape(-1, 3 * n)[order], head)
         self.steps += 1
         for k, g in grads.items():  # Adam, in place
             g /= window[1:].size / 50
@@ -109,12 +117,13 @@ class Recurrent:
             self.p[k] -= g
         return h
 
-    def fit(self, text: np.ndarray, streams: int = 64, window: int = 16, rate: float = 0.01, part: tuple[float, float] = (0, 1)) -> None:
+    def fit(self, text: np.ndarray, streams: int = 512, window: int = 16, rate: float = 0.02, part: tuple[float, float] = (0, 1), steps: int = 128) -> None:
         """Learn from texts that follow each other, read in parallel streams with their states carried on.
 
         The rate falls to almost nothing over all that is learned; ``part`` says which part of it ``text`` is.
+        A short ``text`` is read in fewer streams, so that it still makes ``steps`` steps.
         """
-        streams = max(1, min(streams, len(text) // (2 * window)))
+        streams = max(1, min(streams, len(text) // (steps * window)))
         size, h = -(-len(text) // streams), np.zeros((streams, self.size), np.float32)
         # a stream ends with the first word of the next, and the last goes on from the start, so no word is left out
         table = np.resize(text, size * streams + 1)[np.arange(size + 1)[:, None] + size * np.arange(streams)]
