@@ -1,7 +1,7 @@
 """Find documents with identical texts by merging sorted digest runs up a tree.
 
-Each row becomes a SHA-256 digest and its id. The digests start in as many runs as the session
-has shuffle partitions; every round merges ``fan_in`` runs into one and keeps, of each text, the
+Each row becomes a SHA-256 digest and its id. The digests are dealt in turn to as many runs as the
+session has shuffle partitions; every round merges ``fan_in`` runs into one and keeps, of each text, the
 identifier that stays and the number of rows, until one run (itself spread over the cluster by
 digest) is left. The answer then goes back down the same tree. A text that a third of all rows
 share therefore never has more than ``fan_in`` rows, or the rows of one starting run, under one
@@ -23,17 +23,16 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", fan_in: int = 16) -> D
 
     Texts are equal when they are identical; null counts as empty. ``keep`` names the id that stays
     of equal texts, "smallest" or "largest". ``group_size`` counts all rows. Rows that repeat both
-    id and text come back once. A row without a ``doc_id`` stays only if no equal row has an id,
+    id and text all come back, with the same answer. A row without a ``doc_id`` stays only if no equal row has an id,
     and then has a null ``keep_id``.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
     runs = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(docs["text"], F.lit(""))
     rows = docs.select(docs["doc_id"].alias("doc_id"), F.sha2(text, 256).alias("text_sha256"), F.octet_length(text).alias("n_bytes"))
-    rows = rows.withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
-    level = stored(rows.groupBy(*DIGEST, "run", "doc_id").agg(F.count("*").alias("size")), "digests")
+    level = stored(rows.withColumn("run", F.monotonically_increasing_id() % runs), "digests")
     levels = [level]
-    merged = level.groupBy(*DIGEST, "run").agg(best("doc_id").alias("best"), F.sum("size").alias("size"))
+    merged = level.groupBy(*DIGEST, "run").agg(best("doc_id").alias("best"), F.count("*").alias("size"))
     levels.append(merged)
     while runs > 1:
         runs = -(-runs // fan_in)

@@ -97,14 +97,14 @@ def test_later_line_passages_go(documents):
 
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_groups(documents, keep):
-    rows = made_up_texts(4) + [(2000 + i, "same") for i in range(50)] + [(5000, None), (5000, None)]
+    rows = made_up_texts(4) + [(2000 + i, "same") for i in range(50)] + [(5000, None), (5000, None)] + [(6000, "sent again")] * 40
     groups = defaultdict(list)
     for i, t in rows:
         groups[t or ""].append(i)
     best = min if keep == "smallest" else max
-    want = {(i, best(ids), len(ids), i == best(ids), sha(t.encode())) for t, ids in groups.items() for i in ids}
+    want = [(i, best(ids), len(ids), i == best(ids), sha(t.encode())) for t, ids in groups.items() for i in ids]
     got = exact_groups(documents(rows), keep, fan_in=2).collect()
-    assert {tuple(r) for r in got} == want and len(got) == len(want)
+    assert sorted(tuple(r) for r in got) == sorted(want)
 
 
 def test_empty_tables(documents):
