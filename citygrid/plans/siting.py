@@ -9,7 +9,7 @@ demand to taxi activity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citygrid.functions.fields import file_period, parse_double
@@ -68,7 +68,11 @@ def pooled_rankings(data: CityData) -> DataFrame:
     """The busiest blocks of each candidate period, with the pooled order columns."""
     text = data.taxi().withColumn("period", period_of_file()).where(F.col("period").isNotNull())
     ends = short_trip_endpoints(data, text, keep=("period",))
-    counts = activity_counts(ends, ("period",))
+    return ranked_periods(activity_counts(ends, ("period",)))
+
+
+def ranked_periods(counts: DataFrame) -> DataFrame:
+    """The busiest blocks of each borough and period, with the pooled order columns."""
     ranked = ranked_counts(counts, ["period", "borough"], "block_id", TOP_BLOCKS)
     order = F.array_position(F.array(*[F.lit(p) for p in CANDIDATE_PERIODS]), F.col("period"))
     return ranked.withColumn("period_order", order)
@@ -102,19 +106,30 @@ def candidate_sites_df(data: CityData, mode: str = "bag") -> DataFrame:
     return _as_map(data, kept)
 
 
+def year_of_file() -> Column:
+    return F.substring(file_period("source_file"), 1, 4).try_cast("int")
+
+
+def year_order() -> list[Column]:
+    return [F.col("borough"), F.col("rank")]
+
+
+def yearly_candidates(counts: DataFrame, served: DataFrame) -> DataFrame:
+    """The busiest blocks of each year that are left when its stations are taken away."""
+    ranked = ranked_counts(counts, ["year", "borough"], "block_id", TOP_BLOCKS)
+    return remove_bag(ranked, served, "block_id", year_order(), within=("year",))
+
+
 def candidate_sites_by_year(spark: SparkSession, root: str) -> DataFrame:
     """The candidate map of every year of taxi files, and in how many years each block survives.
 
     Each year ranks its own trips and starts again from the full list of stations.
     """
     data = CityData(spark, root)
-    year = F.substring(file_period("source_file"), 1, 4).try_cast("int")
-    ends = short_trip_endpoints(data, data.taxi().withColumn("year", year).where(F.col("year").isNotNull()), keep=("year",))
-    ranked = ranked_counts(activity_counts(ends, ("year",)), ["year", "borough"], "block_id", TOP_BLOCKS)
-    order = [F.col("borough"), F.col("rank")]
-    kept = checkpoint_df(remove_bag(ranked, served_lines(data), "block_id", order, within=("year",)))
+    ends = short_trip_endpoints(data, data.taxi().withColumn("year", year_of_file()).where(F.col("year").isNotNull()), keep=("year",))
+    kept = checkpoint_df(yearly_candidates(activity_counts(ends, ("year",)), served_lines(data)))
     years = kept.groupBy("block_id").agg(F.count_distinct("year").alias("n_years"))
-    numbered = number_rows(kept, order, ["year"]).join(years, "block_id")
+    numbered = number_rows(kept, year_order(), ["year"]).join(years, "block_id")
     return _with_features(data, numbered, "year", "feature_id", "borough", "rank", "block_id", "n", "n_years")
 
 
@@ -260,7 +275,12 @@ def nearest_points(a: DataFrame, b: DataFrame, key: str, b_key: str, start_miles
 def nearest_station_to_candidates(spark: SparkSession, root: str) -> DataFrame:
     """For each candidate block, the nearest non-test station by great-circle distance."""
     data = CityData(spark, root)
-    cand = candidate_blocks(data).join(block_points(data), "block_id")
+    return nearest_stations(data, candidate_blocks(data))
+
+
+def nearest_stations(data: CityData, blocks: DataFrame) -> DataFrame:
+    """The station nearest to the middle of each of ``blocks`` (block_id), and how many miles away it is."""
+    cand = blocks.join(block_points(data), "block_id")
     cand = cand.select("block_id", F.col("x").alias("ax"), F.col("y").alias("ay"))
     st = data.stations().where(~is_test_station()).select(
         F.trim("station_id").alias("station_id"), parse_double("longitude").alias("bx"), parse_double("latitude").alias("by")
@@ -303,15 +323,15 @@ def greedy_station_siting(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(chosen, "step int, block_id bigint, gain bigint, covered bigint")
 
 
-def _regression_inputs(data: CityData) -> DataFrame:
+def demand_line(data: CityData, demand: DataFrame) -> DataFrame:
+    """One row with the line of station trips against ``demand`` (block_id, demand) of the station's block."""
     sb = station_blocks_df(data).where(F.col("block_id").isNotNull() & ~F.col("is_test"))
     act = station_activity_df(data).select("station_id", "total")
-    dem = block_demand(data)
-    obs = sb.join(act, "station_id", "left").join(dem, "block_id", "left")
-    return obs.select(
+    obs = sb.join(act, "station_id", "left").join(demand, "block_id", "left")
+    return _fit(obs.select(
         F.coalesce("total", F.lit(0)).cast("double").alias("y"),
         F.coalesce("demand", F.lit(0)).cast("double").alias("x"),
-    )
+    ))
 
 
 def _fit(obs: DataFrame) -> DataFrame:
@@ -333,13 +353,14 @@ def _fit(obs: DataFrame) -> DataFrame:
 
 def station_demand_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of station bike trips against the short taxi activity of its block."""
-    return _fit(_regression_inputs(CityData(spark, root)))
+    data = CityData(spark, root)
+    return demand_line(data, block_demand(data))
 
 
 def predict_candidate_demand(spark: SparkSession, root: str) -> DataFrame:
     """Predicted bike trips at each candidate block from the fitted station demand line."""
     data = CityData(spark, root)
-    fit = _fit(_regression_inputs(data)).withColumn("__k", F.lit(0))
+    fit = demand_line(data, block_demand(data)).withColumn("__k", F.lit(0))
     cand = candidate_blocks(data).join(block_demand(data), "block_id", "left").withColumn("__k", F.lit(0))
     j = cand.join(F.broadcast(fit), "__k")
     activity = F.coalesce(F.col("demand"), F.lit(0)).cast("bigint")
