@@ -1,7 +1,8 @@
 """Group documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
 
 Documents with equal sets count as one. Two sets that similar share at least one of their
-smallest shingle hashes, so documents meet in a block for each of these. Inside a block every
+smallest shingle hashes, so documents meet in a block for each of these. A shingle that very many
+documents have says little, so only documents with too few others meet there. Inside a block every
 document is a point: its shingles are hashed to groups, and the number in each group is a
 coordinate. The sum of the smaller coordinates of two points bounds their overlap, for single
 points as for the corners of an R-tree's boxes, and only pairs that pass are verified on the
@@ -23,9 +24,10 @@ from citygrid.llm.text import LOWER, Spans, Words, mix, signed, window_starts
 
 GROUPS = 256
 ONES = np.ones(GROUPS, np.float32)
-#: Smallest hashes that bring a document to its blocks. Similar sets (0.8) share none of them with a
-#: probability under 0.2**24, less than that of two equal 64-bit hashes; short sets share one for certain.
-SKETCH = 24
+#: Smallest hashes that bring a document to its blocks, and how many more are kept so that as many common
+#: ones can be passed over. For similar sets (0.8) to share only these, 24 of 28 hashes must differ, which has
+#: a probability under 1e-12; short sets share another for certain.
+SKETCH, SPARE = 24, 4
 LEAF = 64
 
 
@@ -50,8 +52,8 @@ def sketches(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     n, rows = np.diff(first), np.repeat(np.arange(batch.num_rows), np.diff(first))
     digests = [np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ np.uint64(seed)))]) for seed in (3, 5)]
     points = np.bincount(rows * GROUPS + (values % np.uint64(GROUPS)).astype(np.int64), minlength=len(n) * GROUPS).reshape(-1, GROUPS).astype(np.uint32)
-    # fewer than a fifth of the smallest hashes of two similar sets can differ
-    sketch = np.minimum(n - -(-4 * n // 5) + 1, SKETCH) * (n > 0)
+    # at most a fifth of a set is missing in a similar one
+    sketch = np.minimum(n, np.minimum(n // 5 + 1, SKETCH) + SPARE)
     keep = np.arange(len(values)) - first[rows] < sketch[rows]
     tokens = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sketch)]), pa.int32()), signed(values[keep]))
     wide = [np.uint8 if p.max(initial=0) < 256 else np.uint32 for p in points]
@@ -155,20 +157,42 @@ def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def near_groups(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFrame:
+def meetings(sets: DataFrame, crowd: int, common: int) -> DataFrame:
+    """``block`` and ``set_id``: similar ``sets`` (``set_id``, ``n``, ``tokens``) share at least one block.
+
+    A token of more than ``common`` sets brings only those together whose other tokens are so few that
+    all of them could be missing in a similar set. Blocks of more than ``crowd`` sets are dealt into
+    pairs of slices.
+    """
+    tokens = sets.select(F.explode("tokens").alias("token"), "set_id")
+    counts = stored(tokens.groupBy("token").agg(F.count("*").alias("members")).where("members > 1"), "counts")
+    often = tokens.join(counts.where(F.col("members") > common), "token").select("token", "set_id")
+    missing = F.least(F.floor(F.col("n") / 5), F.lit(SKETCH - 1))
+    passed = often.groupBy("set_id").agg(F.count("*").alias("passed")).join(sets.select("set_id", "n", F.size("tokens").alias("size")), "set_id")
+    bound = passed.where(F.col("size") - F.col("passed") <= missing).select("set_id")
+    rare = tokens.join(counts.where(F.col("members") <= common), "token").select("token", "set_id")
+    members = stored(rare.union(often.join(bound, "set_id", "left_semi").select("token", "set_id")), "members")
+    slices = members.groupBy("token").agg(F.count("*").alias("members")).where("members > 1").select("token", F.ceil(F.col("members") / crowd).alias("slices"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("slices"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("other")
+    dealt = members.join(slices, "token").select("token", "set_id", own.alias("own"), other)
+    return dealt.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "set_id")
+
+
+def near_groups(docs: DataFrame, size: int = 5, crowd: int = 20_000, common: int = 1_000) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to, directly or through others.
 
     See ``linked_texts`` for what is linked.
     """
-    return linked_texts(docs, size, crowd).select("doc_id", "n_shingles", "component_id")
+    return linked_texts(docs, size, crowd, common).select("doc_id", "n_shingles", "component_id")
 
 
-def linked_texts(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFrame:
+def linked_texts(docs: DataFrame, size: int = 5, crowd: int = 20_000, common: int = 1_000) -> DataFrame:
     """The rows of ``near_groups`` with ``text_key``, and ``first``: whether this text stands for its group.
 
     A shingle is ``size`` words, lower-cased in ASCII; a shorter text is one shingle. Texts without
     words, and rows without a ``doc_id``, are linked with nothing. Rows that share an id are one
-    document. A block of more than ``crowd`` sets is worked on in pairs of its slices.
+    document. ``meetings`` tells what ``crowd`` and ``common`` are.
     """
     rows = keyed(docs)
     schema = "doc_id long, text_key long, n long, d1 long, d2 long, tokens array<long>, point binary"
@@ -177,14 +201,7 @@ def linked_texts(docs: DataFrame, size: int = 5, crowd: int = 20_000) -> DataFra
     first = F.min(F.struct("doc_id", "text_key", "n", "tokens", "point")).alias("first")
     # a set's own hash names it: equal ids with other texts stay apart
     sets = stored(linked.groupBy("d1", "d2").agg(first).select(F.xxhash64("d1", "d2").alias("set_id"), "d1", "d2", "first.*"), "sets")
-    tokens = sets.select(F.explode("tokens").alias("token"), "set_id")
-    slices = F.ceil(F.col("members") / crowd)
-    shared = tokens.groupBy("token").agg(F.count("*").alias("members")).where("members > 1").select("token", slices.alias("slices"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("slices"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("other")
-    members = tokens.join(shared, "token").select("token", "set_id", own.alias("own"), other)
-    members = members.select(F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "set_id")
-    blocks = stored(members.join(sets.select("set_id", "n", "point"), "set_id"), "blocks")
+    blocks = stored(meetings(sets, crowd, common).join(sets.select("set_id", "n", "point"), "set_id"), "blocks")
 
     def pairs(members: DataFrame) -> DataFrame:
         tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # rows say little about the work here

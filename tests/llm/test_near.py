@@ -4,7 +4,7 @@ import re
 import pytest
 
 from citygrid.llm.components import components
-from citygrid.llm.near_dedup import drop_near_copies, near_groups
+from citygrid.llm.near_dedup import drop_near_copies, meetings, near_groups
 
 
 def shingles(text):
@@ -30,8 +30,8 @@ def brute_force(sets):
     return {i: top(i) for i in ids}
 
 
-@pytest.mark.parametrize("crowd", [20_000, 7])
-def test_groups_match_brute_force(documents, crowd):
+@pytest.mark.parametrize("crowd, often", [(20_000, 1_000), (7, 1_000), (20_000, 3)])
+def test_groups_match_brute_force(documents, crowd, often):
     # made-up families of texts, each changed again and again so that many pairs lie close to the limit
     r = random.Random(9)
     word = lambda: "".join(r.choice("ABcdé") for _ in range(r.randint(2, 6)))
@@ -45,12 +45,20 @@ def test_groups_match_brute_force(documents, crowd):
                 text[r.randrange(len(text))] = word()
     want = brute_force({i: shingles(t) for i, t in rows})
     docs = documents(rows)
-    got = near_groups(docs, crowd=crowd).collect()
+    got = near_groups(docs, crowd=crowd, common=often).collect()
     assert {x.doc_id: x.component_id for x in got} == want and len(got) == len(rows)
     assert all(x.n_shingles == len(shingles(dict(rows)[x.doc_id])) for x in got)
     assert 20 < len(set(want.values())) < len(rows) - 40
 
 
+def test_a_common_shingle_brings_only_those_together_that_have_little_else(spark):
+    own = [(i, 300, [0, *range(100 * i, 100 * i + 27)]) for i in range(1, 101)]
+    copies = [(i, 300, list(range(28))) for i in range(101, 151)]
+    sets = spark.createDataFrame(own + copies, "set_id long, n long, tokens array<long>")
+    met = meetings(sets, crowd=1_000, common=20).groupBy("block").count().collect()
+    assert [r["count"] for r in met] == [50] * 28
+
+
 def test_odd_rows_stay(documents):
     rows = [(None, "one two three"), (7, "one two three"), (7, "one two three"), (9, "one two THREE"), (3, None)]
     got = sorted(tuple(-1 if x is None else x for x in r) for r in near_groups(documents(rows)).collect())
