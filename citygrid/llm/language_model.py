@@ -170,7 +170,7 @@ def score_documents(docs: DataFrame, vocabulary: int = 4096) -> DataFrame:
         columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(first)), pa.array(sums((count > 0).astype(np.int64))), pa.array(np.full(n, total, np.int64)), pa.array(sums(base)), pa.array(score)]
         return pa.Table.from_arrays(columns, schema=OUT)
 
-    told = words.select("shard", "word").join(counts, "word")
+    told = words.select("shard", "word").join(counts.hint("shuffle_hash"), "word")  # far more rows than counts, and no order is needed
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(scored, schema)
 

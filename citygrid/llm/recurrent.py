@@ -12,11 +12,12 @@ import numpy as np
 PER_CLASS = 64
 
 
-def softmax(x: np.ndarray) -> np.ndarray:
-    """Of each row, in place."""
-    np.exp(np.clip(x, -60, 60, out=x), out=x)
-    x /= x @ np.ones((x.shape[1], 1), x.dtype)
-    return x
+#: Rows whose class chances are worked out at once; they stay in the processor's cache.
+ROWS = 1024
+#: Weights that are changed at once, for the same reason.
+WEIGHTS = 1 << 14
+#: Larger values are cut before ``exp``.
+LARGEST = 60
 
 
 class Recurrent:
@@ -34,87 +35,130 @@ class Recurrent:
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         self.steps = 0
 
-    def step(self, words: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple]:
+    def gates(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights of inputs and states, apart for each gate."""
+        return tuple(np.ascontiguousarray(self.p[k].reshape(-1, 3, self.size).transpose(1, 0, 2)) for k in ("input", "state"))
+
+    def step(self, words: np.ndarray, h: np.ndarray, gates: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, tuple]:
         """The state after reading one word of each text."""
-        n, inside = self.size, words[:, None] != 0
-        h = h * inside
-        x, s = self.p["input"][words], h @ self.p["state"]
-        gates = np.tanh((x[:, : 2 * n] + s[:, : 2 * n]) / 2) / 2 + np.float32(0.5)
-        z, r = gates[:, :n], gates[:, n:]
-        new = np.tanh(x[:, 2 * n :] + r * s[:, 2 * n :])
-        return new + z * (h - new), (inside, h, z, r, new, s[:, 2 * n :])
+        ended = np.flatnonzero(words == 0)
+        if len(ended):
+            h = h.copy()
+            h[ended] = 0
+        x, s = gates[0].take(words, axis=1), h @ gates[1]
+        both, new = x[:2], x[2]
+        both += s[:2]
+        both *= 0.5
+        np.tanh(both, out=both)
+        both *= 0.5
+        both += 0.5
+        z, r = both
+        new += r * s[2]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= z
+        after += new
+        return after, (ended, h, z, r, new, s[2])
 
     def predict(self, h: np.ndarray, target: np.ndarray, grads: dict | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """The natural log-probability of each target; with ``grads``, adds to them and returns the states' own."""
         kind = (target // PER_CLASS).astype(np.min_scalar_type(self.classes))
         kind[target == self.words] = self.classes
         order = np.argsort(kind, kind="stable")  # by class, so that each class is one slice
-        h, kind, word, at = h[order], kind[order], target[order] % PER_CLASS, np.arange(len(target))
-        p = softmax(h @ self.p["class"] + self.p["class_bias"])
-        chance, back = p[at, kind], None
-        if grads is not None:
-            p[at, kind] -= 1
-            grads["class"] += h.T @ p
-            grads["class_bias"] += p.sum(axis=0)
-            back = p @ self.p["class"].T
-        score = np.log(chance + 1e-30)
+        n, kind, word, at = self.size, kind[order], target[order] % PER_CLASS, np.arange(len(target))
+        states = np.ones((len(target), n + 1), h.dtype)  # the last column meets the bias
+        states[:, :n] = h.take(order, axis=0)
+        weights = {k: np.concatenate([self.p[k], self.p[f"{k}_bias"]], axis=-2) for k in ("class", "word")}
+        # states lie between -1 and 1, so this bounds every value that follows
+        large = max(np.abs(w).sum(axis=-2).max() for w in weights.values()) > LARGEST
+        score, back = np.zeros(len(target), h.dtype), None if grads is None else np.zeros((len(target), n), h.dtype)
+
+        def choose(start: int, stop: int, own: np.ndarray, weights: np.ndarray, grad: np.ndarray | None, bias: np.ndarray | None) -> None:
+            """Add the log-probabilities of choosing ``own`` in these rows, and what they say about the weights."""
+            ones = np.ones(weights.shape[1], h.dtype)
+            for i in range(start, stop, ROWS):
+                j = min(i + ROWS, stop)
+                x, chosen = states[i:j] @ weights, (at[: j - i], own[i:j])
+                if large:
+                    np.clip(x, -LARGEST, LARGEST, out=x)
+                score[i:j] += x[chosen]
+                np.exp(x, out=x)
+                total = x @ ones
+                score[i:j] -= np.log(total)
+                if grad is not None:
+                    x[chosen] -= total
+                    part = (1 / total)[:, None]
+                    found = (states[i:j] * part).T @ x
+                    grad += found[:n]
+                    bias += found[n:]
+                    change = x @ weights[:n].T
+                    change *= part
+                    back[i:j] += change
+
+        choose(0, len(target), kind, weights["class"], *((grads["class"], grads["class_bias"]) if grads else (None, None)))
         cuts = np.searchsorted(kind, np.arange(self.classes + 1)).tolist()
         for c, (i, j) in enumerate(zip(cuts[:-1], cuts[1:])):
-            if i == j:
-                continue
-            q = softmax(h[i:j] @ self.p["word"][c] + self.p["word_bias"][c])
-            score[i:j] += np.log(q[at[: j - i], word[i:j]] + 1e-30)
-            if grads is not None:
-                q[at[: j - i], word[i:j]] -= 1
-                grads["word"][c] += h[i:j].T @ q
-                grads["word_bias"][c] += q.sum(axis=0)
-                back[i:j] += q @ self.p["word"][c].T
-        scores = np.empty_like(score)
-        scores[order] = score
-        if grads is not None:
-            by_class, back = back, np.empty_like(back)
-            back[order] = by_class
-        return scores, back
+            choose(i, j, word, weights["word"][c], *((grads["word"][c], grads["word_bias"][c]) if grads else (None, None)))
+        place = np.empty_like(order)
+        place[order] = at
+        return score[place], None if back is None else back.take(place, axis=0)
 
     def learn(self, window: np.ndarray, h: np.ndarray, rate: float) -> np.ndarray:
         """One step of truncated backpropagation over a window of words (time, text); returns the state to go on from."""
-        n, read, kept, states = self.size, window[:-1], [], []
+        n, read, kept, states, gates = self.size, window[:-1], [], [], self.gates()
         for words in read:
-            h, held = self.step(words, h)
+            h, held = self.step(words, h, gates)
             kept.append(held)
             states.append(h)
         grads = {k: np.zeros_like(v) for k, v in self.p.items()}
         _, back = self.predict(np.concatenate(states), window[1:].ravel(), grads)
-        back, later, changes = back.reshape(*read.shape, n), np.zeros_like(h), np.empty((*read.shape, 3 * n), h.dtype)
+        back, later, changes = back.reshape(*read.shape, n), np.zeros_like(h), np.empty((3, *read.shape, n), h.dtype)
+        from_state, to_state = np.zeros_like(gates[1]), np.ascontiguousarray(gates[1].transpose(0, 2, 1))
         for t in range(len(read) - 1, -1, -1):
-            inside, before, z, r, new, s = kept[t]
-            d, change = back[t] + later, changes[t]
-            d_new = d * (1 - z) * (1 - new * new)
-            change[:, :n] = d * (before - new) * z * (1 - z)
-            change[:, n : 2 * n] = d_new * s * r * (1 - r)
-            change[:, 2 * n :] = d_new * r
-            grads["state"] += before.T @ change
-            later = (d * z + change @ self.p["state"].T) * inside
-            change[:, 2 * n :] = d_new
+            ended, before, z, r, new, s = kept[t]
+            d, change = back[t], changes[:, t]
+            d += later
+            stays = d * z
+            d -= stays
+            np.subtract(before, new, out=change[0])
+            change[0] *= d
+            change[0] *= z
+            d_new = new * new
+            np.subtract(1, d_new, out=d_new)
+            d_new *= d
+            np.multiply(d_new, r, out=change[2])
+            np.subtract(1, r, out=change[1])
+            change[1] *= change[2]
+            change[1] *= s
+            from_state += before.T @ change
+            later = stays
+            for own, weights in zip(change, to_state):
+                later += own @ weights
+            later[ended] = 0
+            change[2] = d_new
+        grads["state"][:] = from_state.transpose(1, 0, 2).reshape(n, 3 * n)
         order = np.argsort(read.ravel().astype(np.min_scalar_type(self.words)), kind="stable")
         found = read.ravel()[order]
         head = np.flatnonzero(np.diff(found, prepend=-1))
-        grads["input"][found[head]] = np.add.reduceat(changes.reshape(-1, 3 * n)[order], head)
+        sums = np.add.reduceat(changes.reshape(3, -1, n).take(order, axis=1), head, axis=1)
+        grads["input"][found[head]] = sums.transpose(1, 0, 2).reshape(-1, 3 * n)
         self.steps += 1
-        for k, g in grads.items():  # Adam, in place
-            g /= window[1:].size / 50
-            m, v = self.moments[k]
-            m *= 0.9
-            m += 0.1 * g
-            g *= g
-            g *= 0.01
-            v *= 0.99
-            v += g
-            np.sqrt(np.divide(v, 1 - 0.99**self.steps, out=g), out=g)
-            g += 1e-6
-            np.divide(m, g, out=g)
-            g *= rate / (1 - 0.9**self.steps)
-            self.p[k] -= g
+        spread = (1 - 0.99**self.steps) ** 0.5
+        for k, whole in grads.items():  # Adam, in place and on a few weights at a time
+            flat = [x.reshape(-1) for x in (whole, *self.moments[k], self.p[k])]
+            for i in range(0, whole.size, WEIGHTS):
+                g, m, v, p = (x[i : i + WEIGHTS] for x in flat)
+                g *= 0.1 * 50 / window[1:].size
+                m *= 0.9
+                m += g
+                g *= g
+                v *= 0.99
+                v += g
+                np.sqrt(v, out=g)
+                g += 1e-6 * spread
+                np.divide(m, g, out=g)
+                g *= rate * spread / (1 - 0.9**self.steps)
+                p -= g
         return h
 
     def fit(self, text: np.ndarray, streams: int = 512, window: int = 16, rate: float = 0.02, part: tuple[float, float] = (0, 1), steps: int = 128) -> None:
@@ -136,12 +180,12 @@ class Recurrent:
         order = np.argsort(-size, kind="stable")
         begin, size = first[:-1][order], size[order]
         total, h = np.zeros(len(size)), np.zeros((len(size), self.size), np.float32)
-        before = np.zeros(len(size), np.int64)
+        before, gates = np.zeros(len(size), np.int64), self.gates()
         for at in range(0, int(size.max(initial=0)), window):
             states, targets, rows = [], [], []
             for t in range(at, min(at + window, int(size[0]))):
                 n = int(np.searchsorted(-size, -t, "left"))  # texts longer than t
-                h, _ = self.step(before[:n], h[:n])
+                h, _ = self.step(before[:n], h[:n], gates)
                 before = words[begin[:n] + t]
                 states.append(h)
                 targets.append(before)

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from citygrid.llm.frames import keyed
 from citygrid.llm.language_model import document_likelihood, learned, score_documents, tokens_of
@@ -32,6 +33,28 @@ def test_gradients_match_differences():
         assert abs((high - low) / 2e-5 - grads[name][at]) < 1e-3 * abs(grads[name][at]) + 1e-5, name
 
 
+@pytest.mark.parametrize("scale", [1, 400])
+def test_scores_match_reading_word_by_word(scale):
+    random, n = np.random.default_rng(4), 3
+    model = Recurrent(130, size=n)
+    p = model.p = {k: v.astype(np.float64) * scale for k, v in model.p.items()}
+    chance = lambda x: np.exp(np.clip(x, -60, 60)) / np.exp(np.clip(x, -60, 60)).sum()
+    text, first, want = random.integers(0, 131, 2500), [0, 1, 1300, 2500], []
+    for i, j in zip(first[:-1], first[1:]):
+        h, before, total = np.zeros(n), 0, 0.0
+        for word in text[i:j]:
+            h = h * (before != 0)
+            x, s = p["input"][before], h @ p["state"]
+            z, r = np.split((np.tanh((x + s)[: 2 * n] / 2) + 1) / 2, 2)
+            new = np.tanh(x[2 * n :] + r * s[2 * n :])
+            h, before, kind = z * h + (1 - z) * new, word, 3 if word == 130 else word // 64
+            total += np.log(chance(h @ p["class"] + p["class_bias"][0])[kind])
+            if kind < 3:
+                total += np.log(chance(h @ p["word"][kind] + p["word_bias"][kind][0])[word % 64])
+        want.append(total)
+    assert np.allclose(model.score(text, np.array(first)), want, rtol=1e-9)
+
+
 def test_scores_are_probabilities_and_beat_counts(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
